@@ -42,6 +42,17 @@ def period_start(grain: str, d: Column) -> Column:
     raise ValueError(f"unknown grain {grain!r}")
 
 
+def hour_start(ts: Column) -> Column:
+    """The whole hour holding a wall-clock timestamp.
+
+    Built from its fields rather than ``date_trunc``, which goes through the
+    session time zone and moves hours that zone skips.
+    """
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
 def display_time(ts: Column, offset_hours: int = DISPLAY_OFFSET_HOURS) -> Column:
     """A stored UTC wall clock shown at a fixed offset, with no daylight saving."""
     return ts + F.make_dt_interval(F.lit(0), F.lit(offset_hours))

@@ -174,7 +174,7 @@ def validated_payloads(payloads: DataFrame, with_polls: bool = False) -> DataFra
         {
             "poll_time": F.min("fetched_at").over(w),
             "arrival": F.max("landed_at").over(w),
-            "poll_reason": F.element_at(F.array(*[F.lit(r) for r in REASONS]), rank),
+            "poll_reason": F.element_at(F.array(*[F.lit(r) for r in REASONS]), rank.cast("int")),
         }
     )
 
