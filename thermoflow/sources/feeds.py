@@ -152,7 +152,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def reason_rank(reason: Column) -> Column:
     """1-based position of a reason in :data:`REASONS`; null for none."""
-    return F.array_position(F.array(*[F.lit(r) for r in REASONS]), reason)
+    return F.when(
+        reason.isNotNull(), F.array_position(F.array(*[F.lit(r) for r in REASONS]), reason)
+    )
 
 
 def validated_payloads(payloads: DataFrame, with_polls: bool = False) -> DataFrame:
@@ -174,7 +176,10 @@ def validated_payloads(payloads: DataFrame, with_polls: bool = False) -> DataFra
         {
             "poll_time": F.min("fetched_at").over(w),
             "arrival": F.max("landed_at").over(w),
-            "poll_reason": F.element_at(F.array(*[F.lit(r) for r in REASONS]), rank.cast("int")),
+            "poll_reason": F.when(
+                rank.isNotNull(),
+                F.element_at(F.array(*[F.lit(r) for r in REASONS]), rank.cast("int")),
+            ),
         }
     )
 
