@@ -126,3 +126,26 @@ def changed_periods(before: DataFrame, after: DataFrame) -> DataFrame:
     return j.where(F.col("_was").isNull() | ~_same(F.col("old_avg"), F.col("new_avg"))).select(
         *keys, "old_avg", "new_avg"
     )
+
+
+# Plain SQL stating what each single-grain mart returns, over a ``readings``
+# table; used to test the DataFrame plans above.
+MART_DAILY_SQL = """
+SELECT CAST(datetime AS DATE) AS date, avg(temperature) AS avg_temperature, area
+FROM readings
+GROUP BY 1, area
+"""
+
+MART_WEEKLY_SQL = """
+SELECT CAST(date_trunc('week', CAST(datetime AS DATE)) AS DATE) AS week_start,
+       avg(temperature) AS avg_temperature, area
+FROM readings
+GROUP BY 1, area
+"""
+
+MART_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', CAST(datetime AS DATE)) AS DATE) AS month_start,
+       avg(temperature) AS avg_temperature, area
+FROM readings
+GROUP BY 1, area
+"""

@@ -289,3 +289,123 @@ def late_landings(payloads: DataFrame, threshold: dt.timedelta = dt.timedelta(ho
         .dropDuplicates(["payload_id"])
         .withColumn("delay_seconds", F.floor(delay_us / F.lit(1_000_000)).cast("bigint"))
     )
+
+
+# Plain SQL stating what several reports return, over tables named as the
+# stored ones (``readings``, ``fact_readings``, ``area_keys``, ``payloads``,
+# ``locations``); used to test the DataFrame plans above.
+SOURCE_DAILY_MEANS_SQL = """
+SELECT CAST(datetime AS DATE) AS date, area, source,
+       avg(temperature) AS avg_temperature, count(*) AS n_rows
+FROM readings
+GROUP BY 1, area, source
+"""
+
+LOCAL_DAY_MEANS_SQL = """
+SELECT CAST(datetime + INTERVAL 8 HOUR AS DATE) AS local_date, area,
+       avg(temperature) AS avg_temperature
+FROM readings
+GROUP BY 1, area
+"""
+
+HOURLY_MEAN_SQL = """
+SELECT area, datetime, avg(temperature) AS avg_temperature, count(*) AS n_rows
+FROM readings
+GROUP BY area, datetime
+"""
+
+DISTINCT_AREAS_SQL = "SELECT DISTINCT area FROM readings"
+
+LOCAL_TIME_VIEW_SQL = """
+SELECT id, datetime, temperature, area, source, created_at,
+       datetime + INTERVAL 8 HOUR AS local_datetime
+FROM readings
+"""
+
+AREA_FRESHNESS_SQL = """
+SELECT area, max(datetime) AS last_datetime, max(created_at) AS last_created_at,
+       count(*) AS n_rows
+FROM readings
+GROUP BY area
+"""
+
+SOURCE_AGREEMENT_SQL = """
+SELECT area, datetime, count(DISTINCT source) AS n_sources,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       max(temperature) - min(temperature) AS spread
+FROM readings
+WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+GROUP BY area, datetime
+HAVING count(DISTINCT source) >= 2
+"""
+
+UNUSABLE_TEMPERATURES_SQL = """
+SELECT area, source, CAST(datetime AS DATE) AS date,
+       count(*) FILTER (WHERE temperature IS NULL) AS n_null,
+       count(*) FILTER (WHERE isnan(temperature)) AS n_nan
+FROM readings
+WHERE temperature IS NULL OR isnan(temperature)
+GROUP BY area, source, 3
+"""
+
+HOURLY_COVERAGE_SQL = """
+SELECT area, source, CAST(datetime AS DATE) AS date,
+       count(DISTINCT datetime) AS hours,
+       count(DISTINCT datetime) FILTER (
+           WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS valued
+FROM readings
+GROUP BY area, source, 3
+"""
+
+SOURCE_SHARE_MONTHLY_SQL = """
+WITH per AS (
+    SELECT CAST(date_trunc('month', CAST(datetime AS DATE)) AS DATE) AS month_start,
+           area, source,
+           count(*) FILTER (
+               WHERE temperature IS NOT NULL AND NOT isnan(temperature)) AS n_rows
+    FROM readings
+    GROUP BY 1, area, source
+)
+SELECT month_start, area, source, n_rows,
+       CASE WHEN sum(n_rows) OVER w > 0 THEN n_rows / sum(n_rows) OVER w END AS share
+FROM per
+WINDOW w AS (PARTITION BY month_start, area)
+"""
+
+RECONCILE_FACT_RAW_SQL = """
+SELECT coalesce(r.id, f.id) AS id,
+       CASE WHEN f.id IS NULL THEN 'missing_in_fact'
+            WHEN r.id IS NULL THEN 'missing_in_raw'
+            ELSE 'different' END AS status
+FROM readings r FULL OUTER JOIN fact_readings f ON r.id = f.id
+WHERE r.id IS NULL OR f.id IS NULL
+   OR r.datetime IS DISTINCT FROM f.datetime
+   OR r.temperature IS DISTINCT FROM f.temperature
+   OR r.area IS DISTINCT FROM f.area
+   OR r.source IS DISTINCT FROM f.source
+   OR r.created_at IS DISTINCT FROM f.created_at
+"""
+
+FACT_AREA_JOIN_SQL = """
+SELECT f.id, f.datetime, f.temperature, f.area, f.source, f.created_at, k.area_id
+FROM fact_readings f LEFT JOIN area_keys k ON k.area_name = f.area
+"""
+
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT payload_id, poll_id, area, source, fetched_at, landed_at,
+       CAST(floor(date_diff('microsecond', fetched_at, landed_at) / 1000000) AS BIGINT)
+           AS delay_seconds
+FROM payloads
+WHERE date_diff('microsecond', fetched_at, landed_at) > CAST(3600000000 AS BIGINT)
+"""
+
+UNLISTED_AREAS_SQL = """
+WITH p AS (SELECT area, count(DISTINCT payload_id) AS payload_rows
+           FROM payloads WHERE area IS NOT NULL GROUP BY area),
+     r AS (SELECT area, count(*) AS reading_rows FROM readings GROUP BY area)
+SELECT coalesce(p.area, r.area) AS area,
+       coalesce(payload_rows, 0) AS payload_rows,
+       coalesce(reading_rows, 0) AS reading_rows
+FROM p FULL OUTER JOIN r ON p.area = r.area
+WHERE coalesce(p.area, r.area) NOT IN (SELECT area FROM locations)
+"""
