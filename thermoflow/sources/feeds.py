@@ -134,20 +134,27 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             )
         )
     )
-    df = df.withColumn("elements", pairs)
-    els = F.col("elements")
-    reason = (
-        F.when(~src.isin(*schemas.SOURCES) | src.isNull(), F.lit("unknown_source"))
-        .when(F.col("area").isNull(), F.lit("null_area"))
-        .when(~is_object, F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(empty, F.lit("empty_array"))
-        .when(mismatch, F.lit("length_mismatch"))
-        .when(F.exists(els, lambda e: e["datetime"].isNull()), F.lit("bad_time"))
-        .when(F.exists(els, lambda e: ~e["temp_ok"]), F.lit("bad_value"))
-    )
+    def checked(els: Column) -> Column:
+        reason = (
+            F.when(~src.isin(*schemas.SOURCES) | src.isNull(), F.lit("unknown_source"))
+            .when(F.col("area").isNull(), F.lit("null_area"))
+            .when(~is_object, F.lit("not_json"))
+            .when(missing, F.lit("missing_field"))
+            .when(empty, F.lit("empty_array"))
+            .when(mismatch, F.lit("length_mismatch"))
+            .when(F.exists(els, lambda e: e["datetime"].isNull()), F.lit("bad_time"))
+            .when(F.exists(els, lambda e: ~e["temp_ok"]), F.lit("bad_value"))
+        )
+        return F.struct(els.alias("elements"), reason.alias("reason"))
+
+    # The element array is bound once as a lambda argument, so the parse and
+    # the checks share one evaluation; reading its two fields from one column
+    # keeps the optimizer from copying the expensive expression into both.
+    df = df.withColumn("_checked", F.transform(F.array(pairs), checked)[0])
     helper = [c for c in df.columns if c.startswith("_")]
-    return df.withColumn("reason", reason).drop(*helper)
+    return df.withColumns(
+        {"elements": F.col("_checked.elements"), "reason": F.col("_checked.reason")}
+    ).drop(*helper)
 
 
 def reason_rank(reason: Column) -> Column:
@@ -196,14 +203,17 @@ def flatten(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
     columns listed in ``keep``.
     """
     extra = list(keep or [])
-    df = validated.where(F.col("reason").isNull()).select(
+    # Rejected payloads explode a null array and give no rows. A filter on
+    # the reason would be pushed below the parse and repeat it.
+    accepted = F.when(F.col("reason").isNull(), F.col("elements"))
+    df = validated.select(
         "payload_id",
         "poll_id",
         "area",
         "source",
         "fetched_at",
         *extra,
-        F.posexplode("elements").alias("position", "e"),
+        F.posexplode(accepted).alias("position", "e"),
     )
     return df.select(
         "payload_id",
