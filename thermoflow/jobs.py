@@ -22,6 +22,7 @@ from thermoflow.session import scratch_path
 from thermoflow.sources import feeds, jdbc, landing
 from thermoflow.sources.tables import dedup_landed_payloads as _dedup
 from thermoflow.sources.tables import read_table, table_path
+from thermoflow.streaming import ingest as stream_ingest_mod
 
 
 def _payloads(spark, d):
@@ -348,3 +349,50 @@ def publish_marts_jdbc(spark: SparkSession, tables_dir: str, url: str = LOCAL_DA
         back["avg_temperature"].cast("double").alias("avg_temperature"),
         back["area"].cast("string").alias("area"),
     )
+
+
+# Streams ----------------------------------------------------------------------
+
+
+def _stream_source(spark: SparkSession, tables_dir: str):
+    # A glob, so the stream reads the table whether it is one file or a folder.
+    return stream_ingest_mod.read_payload_stream(
+        spark, table_path(tables_dir, "payloads") + "*", files_per_batch=1
+    )
+
+
+def _run_ingest_stream(spark: SparkSession, tables_dir: str):
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw", "fact", "dim_area"))
+    loader = stream_ingest_mod.StreamLoader(wh)
+    stream_ingest_mod.run_ingest_stream(
+        _stream_source(spark, tables_dir), loader, scratch_path(spark, "ingest-checkpoint")
+    )
+    return wh, loader
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed payloads into the raw table; return the raw table."""
+    wh, _ = _run_ingest_stream(spark, tables_dir)
+    return wh.read("raw")
+
+
+def stream_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed payloads through the load; return the current marts."""
+    wh, _ = _run_ingest_stream(spark, tables_dir)
+    return wh.current_marts()
+
+
+def stream_poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed payloads through the load; return each poll's outcome."""
+    _, loader = _run_ingest_stream(spark, tables_dir)
+    return loader.outcomes()
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed payloads through validation; return the rejected ones."""
+    root = stream_ingest_mod.run_quarantine_stream(
+        _stream_source(spark, tables_dir),
+        scratch_path(spark, "quarantine"),
+        scratch_path(spark, "quarantine-checkpoint"),
+    )
+    return spark.read.parquet(root).select(*stream_ingest_mod.QUARANTINE_COLUMNS)
