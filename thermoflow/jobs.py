@@ -18,7 +18,7 @@ from thermoflow import schemas
 from thermoflow.operators import batch_reports, loads, marts, polls, reports
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
-from thermoflow.session import scratch_path
+from thermoflow.session import scratch_path, write_stage
 from thermoflow.sources import feeds, jdbc, landing
 from thermoflow.sources.tables import dedup_landed_payloads as _dedup
 from thermoflow.sources.tables import read_table, table_path
@@ -163,13 +163,25 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = read_table(spark, tables_dir, "fact_readings")
-    return fact.unionByName(loads.load_fact(_readings(spark, tables_dir), fact))
+    """Append the raw rows the fact table lacks; return the fact table afterwards."""
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw", "fact"))
+    wh.create_if_absent("fact")
+    new = write_stage(loads.load_fact(wh.read("raw"), wh.read("fact")), scratch_path(spark, "fact-stage"))
+    if not new.isEmpty():
+        wh.append("fact", new)
+    return wh.read("fact")
 
 
 def load_dim_area(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dim = read_table(spark, tables_dir, "area_keys")
-    return dim.unionByName(loads.new_dim_areas(_readings(spark, tables_dir), dim))
+    """Append keys for areas the dimension lacks; return the dimension afterwards."""
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw", "dim_area"))
+    wh.create_if_absent("dim_area")
+    new = write_stage(
+        loads.new_dim_areas(wh.read("raw"), wh.read("dim_area")), scratch_path(spark, "dim-stage")
+    )
+    if not new.isEmpty():
+        wh.append("dim_area", new)
+    return wh.read("dim_area")
 
 
 def rebuild_dim_area_in_turn(spark: SparkSession, tables_dir: str) -> DataFrame:

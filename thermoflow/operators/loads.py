@@ -121,3 +121,61 @@ def people_runs(people: DataFrame, extract: DataFrame) -> tuple[DataFrame, DataF
         "last_id",
     )
     return appended, outcomes
+
+
+# Plain SQL stating what the loads return, over tables named as the stored
+# ones; used to test the DataFrame plans above.
+LOAD_FACT_SQL = """
+SELECT * FROM fact_readings
+UNION ALL
+SELECT r.* FROM readings r ANTI JOIN fact_readings f ON r.id = f.id
+"""
+
+LOAD_DIM_AREA_SQL = """
+WITH fresh AS (
+    SELECT DISTINCT area AS area_name FROM readings
+    WHERE area NOT IN (SELECT area_name FROM area_keys)
+)
+SELECT area_id, area_name FROM area_keys
+UNION ALL
+SELECT CAST((SELECT coalesce(max(area_id), 0) FROM area_keys)
+            + row_number() OVER (ORDER BY area_name) AS BIGINT), area_name
+FROM fresh
+"""
+
+REBUILD_DIM_AREA_IN_TURN_SQL = """
+WITH firsts AS (
+    SELECT area AS area_name, CAST(min(created_at) AS DATE) AS first_loaded
+    FROM readings GROUP BY area
+)
+SELECT CAST(row_number() OVER (ORDER BY first_loaded, area_name) AS BIGINT) AS area_id,
+       area_name, first_loaded
+FROM firsts
+"""
+
+_PEOPLE_RUNS_SQL = """
+WITH runs AS (
+    SELECT run_date, count(*) AS n_rows,
+           coalesce(max(CASE WHEN length(name) > 50 THEN 1 ELSE 0 END), 0) AS bad
+    FROM people_extract GROUP BY run_date
+),
+numbered AS (
+    SELECT e.run_date, e.name, e.age,
+           CAST((SELECT coalesce(max(id), 0) FROM people)
+                + row_number() OVER (ORDER BY e.run_date, e.extract_id) AS BIGINT) AS id
+    FROM people_extract e JOIN runs r ON e.run_date = r.run_date AND r.bad = 0
+)
+"""
+
+DAILY_PEOPLE_LOAD_SQL = _PEOPLE_RUNS_SQL + """
+SELECT id, name, age FROM people
+UNION ALL
+SELECT id, name, age FROM numbered
+"""
+
+PEOPLE_BATCH_OUTCOMES_SQL = _PEOPLE_RUNS_SQL + """
+SELECT r.run_date, CASE WHEN r.bad = 1 THEN 'failed' ELSE 'loaded' END AS status,
+       r.n_rows, min(n.id) AS first_id, max(n.id) AS last_id
+FROM runs r LEFT JOIN numbered n ON n.run_date = r.run_date
+GROUP BY r.run_date, r.bad, r.n_rows
+"""
