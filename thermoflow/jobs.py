@@ -18,7 +18,7 @@ from thermoflow import schemas
 from thermoflow.operators import batch_reports, loads, marts, polls, reports
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
-from thermoflow.session import scratch_path, write_stage
+from thermoflow.session import materialize, scratch_path, write_stage
 from thermoflow.sources import feeds, jdbc, landing
 from thermoflow.sources.tables import dedup_landed_payloads as _dedup
 from thermoflow.sources.tables import read_table, table_path
@@ -233,9 +233,18 @@ def _first_week(readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
 
 
 def refresh_marts_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _readings(spark, tables_dir)
-    lo, hi = _first_week(r)
-    return marts.refresh_marts_range(r, lo.date(), hi.date())
+    """Publish the marts, then replace only the periods touching the first week.
+
+    Returns the recomputed periods; the published snapshot keeps every other
+    period as it was.
+    """
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
+    raw = wh.read("raw")
+    wh.publish_marts(marts.mart_grains(raw))
+    lo, hi = _first_week(raw)
+    touched = materialize(marts.refresh_marts_range(raw, lo.date(), hi.date()))
+    wh.publish_marts(marts.replace_periods(wh.current_marts(), touched, lo.date(), hi.date()))
+    return touched
 
 
 def time_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

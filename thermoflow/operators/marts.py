@@ -100,14 +100,23 @@ def refresh_marts_range(readings: DataFrame, start: dt.date, end: dt.date) -> Da
             < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
         )
     )
+    return mart_grains(scoped).where(touched(start, end))
+
+
+def touched(start: dt.date, end: dt.date) -> Column:
+    """True for a mart row whose period shares a date with ``[start, end]``."""
     s, e = F.lit(start), F.lit(end)
     ps = F.col("period_start")
-    keep = (
+    return (
         ((F.col("grain") == "day") & ps.between(s, e))
         | ((F.col("grain") == "week") & ps.between(week_start(s), week_start(e)))
         | ((F.col("grain") == "month") & ps.between(month_start(s), month_start(e)))
     )
-    return mart_grains(scoped).where(keep)
+
+
+def replace_periods(current: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Published marts with the periods touching ``[start, end]`` replaced by ``fresh``."""
+    return current.where(~touched(start, end)).unionByName(fresh.select(*MART_COLUMNS))
 
 
 def _same(a: Column, b: Column) -> Column:

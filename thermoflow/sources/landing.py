@@ -110,11 +110,12 @@ def feed_scan(
             out = []
             for row in pdf.to_dict("records"):
                 fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                body, error = None, None
                 try:
-                    body, error = transport(row), None
+                    body = transport(row)
                     json.loads(body)
                 except Exception as exc:
-                    body = body if "body" in locals() and isinstance(body, str) else None
+                    # The call or the text failed; land what came back and why.
                     error = f"{type(exc).__name__}: {exc}"
                 out.append(
                     {
@@ -128,7 +129,6 @@ def feed_scan(
                         "error": error,
                     }
                 )
-                body = None
             yield pd.DataFrame(out, columns=[c.split()[0] for c in LANDED.split(", ")])
 
     return numbered.repartition(parallelism, "request_id").mapInPandas(run, LANDED)
