@@ -26,6 +26,12 @@ CASES = [
     (jobs.fact_area_join, reports.FACT_AREA_JOIN_SQL),
     (jobs.late_landings, reports.LATE_LANDINGS_SQL),
     (jobs.unlisted_areas, reports.UNLISTED_AREAS_SQL),
+    (jobs.missing_hours, reports.MISSING_HOURS_SQL),
+    (jobs.time_range_filter, reports.TIME_RANGE_FILTER_SQL),
+    (jobs.missing_history_requests, reports.MISSING_HISTORY_REQUESTS_SQL),
+    (jobs.area_spelling_variants, reports.AREA_SPELLING_VARIANTS_SQL),
+    (jobs.refresh_marts, marts.REFRESH_MARTS_SQL),
+    (jobs.refresh_marts_range, marts.REFRESH_MARTS_RANGE_SQL),
 ]
 
 

@@ -7,6 +7,8 @@ wall-clock arithmetic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +63,14 @@ def display_time(ts: Column, offset_hours: int = DISPLAY_OFFSET_HOURS) -> Column
 def is_number(x: Column) -> Column:
     """True for a temperature that is neither null nor NaN."""
     return x.isNotNull() & ~F.isnan(x)
+
+
+def wall_clock_literal(value) -> Column:
+    """A Python date or naive datetime as a TIMESTAMP_NTZ literal.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone shifts it (a datetime literal would be read as a zoned instant).
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,7 +15,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.functions.calendar import GRAINS, calendar_date, month_start, period_start, week_start
+from thermoflow.functions.calendar import (
+    GRAINS,
+    calendar_date,
+    month_start,
+    period_start,
+    wall_clock_literal,
+    week_start,
+)
 
 MART_COLUMNS = ["grain", "period_start", "area", "avg_temperature"]
 
@@ -94,10 +101,10 @@ def refresh_marts_range(readings: DataFrame, start: dt.date, end: dt.date) -> Da
         return mart_grains(readings.limit(0))
     lo, hi = touched_bounds(start, end)
     scoped = readings.where(
-        (F.col("datetime") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        (F.col("datetime") >= wall_clock_literal(lo))
         & (
             F.col("datetime")
-            < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+            < wall_clock_literal(hi + dt.timedelta(days=1))
         )
     )
     return mart_grains(scoped).where(touched(start, end))
@@ -158,3 +165,31 @@ SELECT CAST(date_trunc('month', CAST(datetime AS DATE)) AS DATE) AS month_start,
 FROM readings
 GROUP BY 1, area
 """
+
+REFRESH_MARTS_SQL = """
+SELECT 'day' AS grain, CAST(datetime AS DATE) AS period_start, area,
+       avg(temperature) AS avg_temperature
+FROM readings GROUP BY 2, area
+UNION ALL
+SELECT 'week', CAST(date_trunc('week', CAST(datetime AS DATE)) AS DATE), area, avg(temperature)
+FROM readings GROUP BY 2, area
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', CAST(datetime AS DATE)) AS DATE), area, avg(temperature)
+FROM readings GROUP BY 2, area
+"""
+
+# The periods touching the first seven days of the stored series, the range
+# the partial-refresh job uses by default.
+REFRESH_MARTS_RANGE_SQL = """
+WITH marts AS (""" + REFRESH_MARTS_SQL + """),
+bounds AS (
+    SELECT CAST(min(datetime) AS DATE) AS s,
+           CAST(min(datetime) + INTERVAL 7 DAY AS DATE) AS e FROM readings
+)
+SELECT m.* FROM marts m, bounds b
+WHERE (m.grain = 'day' AND m.period_start BETWEEN b.s AND b.e)
+   OR (m.grain = 'week' AND m.period_start BETWEEN CAST(date_trunc('week', b.s) AS DATE)
+                                               AND CAST(date_trunc('week', b.e) AS DATE))
+   OR (m.grain = 'month' AND m.period_start BETWEEN CAST(date_trunc('month', b.s) AS DATE)
+                                                AND CAST(date_trunc('month', b.e) AS DATE))
+"""

@@ -21,6 +21,7 @@ from thermoflow.functions.calendar import (
     hour_start,
     is_number,
     month_start,
+    wall_clock_literal,
 )
 from thermoflow.functions.text import fold_area
 from thermoflow.functions.timekeys import key_text, record_id
@@ -54,8 +55,8 @@ def distinct_areas(readings: DataFrame) -> DataFrame:
 
 def time_range_filter(readings: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Readings with ``lo <= datetime < hi`` on the stored wall clock."""
-    lo_c = F.lit(lo).cast("timestamp_ntz") if isinstance(lo, dt.datetime) else F.lit(lo)
-    hi_c = F.lit(hi).cast("timestamp_ntz") if isinstance(hi, dt.datetime) else F.lit(hi)
+    lo_c = wall_clock_literal(lo) if isinstance(lo, dt.date) else lo
+    hi_c = wall_clock_literal(hi) if isinstance(hi, dt.date) else hi
     return readings.where((F.col("datetime") >= lo_c) & (F.col("datetime") < hi_c))
 
 
@@ -214,8 +215,8 @@ def missing_history_requests(
     present = (
         readings.where(
             (F.col("source") == schemas.WEATHERAPI)
-            & (F.col("datetime") >= F.lit(lo).cast("timestamp_ntz"))
-            & (F.col("datetime") < F.lit(hi).cast("timestamp_ntz"))
+            & (F.col("datetime") >= wall_clock_literal(lo))
+            & (F.col("datetime") < wall_clock_literal(hi))
         )
         .groupBy("area", calendar_date(F.col("datetime")).alias("request_date"))
         .agg(F.count_distinct("datetime").alias("hours_present"))
@@ -409,3 +410,63 @@ SELECT coalesce(p.area, r.area) AS area,
 FROM p FULL OUTER JOIN r ON p.area = r.area
 WHERE coalesce(p.area, r.area) NOT IN (SELECT area FROM locations)
 """
+
+MISSING_HOURS_SQL = """
+WITH hours AS (
+    SELECT DISTINCT area, source, date_trunc('hour', datetime) AS h FROM readings
+),
+spans AS (SELECT area, source, min(h) AS lo, max(h) AS hi FROM hours GROUP BY area, source),
+grid AS (
+    SELECT area, source, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS datetime FROM spans
+)
+SELECT g.area, g.source, g.datetime
+FROM grid g ANTI JOIN hours h ON g.area = h.area AND g.source = h.source AND g.datetime = h.h
+"""
+
+# Default dashboard range used by the range jobs: the first seven days of the
+# stored series.
+TIME_RANGE_FILTER_SQL = """
+SELECT * FROM readings
+WHERE datetime >= (SELECT min(datetime) FROM readings)
+  AND datetime < (SELECT min(datetime) FROM readings) + INTERVAL 7 DAY
+"""
+
+MISSING_HISTORY_REQUESTS_SQL = """
+WITH bounds AS (
+    SELECT CAST(min(datetime) AS DATE) AS lo,
+           CAST(min(datetime) + INTERVAL 7 DAY AS DATE) AS hi FROM readings
+),
+days AS (
+    SELECT a.area, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS request_date
+    FROM (SELECT DISTINCT area FROM locations) a, bounds b
+),
+present AS (
+    SELECT area, CAST(datetime AS DATE) AS request_date, count(DISTINCT datetime) AS n
+    FROM readings WHERE source = 'WeatherAPI.com' GROUP BY 1, 2
+)
+SELECT d.area, d.request_date, CAST(coalesce(p.n, 0) AS INTEGER) AS hours_present
+FROM days d LEFT JOIN present p ON p.area = d.area AND p.request_date = d.request_date
+WHERE coalesce(p.n, 0) < 24
+"""
+
+AREA_SPELLING_VARIANTS_SQL = """
+WITH p AS (SELECT area, count(DISTINCT payload_id) AS payload_rows
+           FROM payloads WHERE area IS NOT NULL GROUP BY area),
+     r AS (SELECT area, count(*) AS reading_rows FROM readings GROUP BY area),
+     l AS (SELECT DISTINCT area FROM locations),
+     texts AS (
+         SELECT coalesce(l.area, p.area, r.area) AS area,
+                l.area IS NOT NULL AS in_locations,
+                coalesce(p.payload_rows, 0) AS payload_rows,
+                coalesce(r.reading_rows, 0) AS reading_rows
+         FROM l FULL OUTER JOIN p ON l.area = p.area
+                FULL OUTER JOIN r ON coalesce(l.area, p.area) = r.area
+     ),
+     folded AS (
+         SELECT *, lower(regexp_replace(nfc_normalize(area), '^\\s+|\\s+$', '', 'g')) AS folded
+         FROM texts
+     )
+SELECT area, folded, in_locations, payload_rows, reading_rows
+FROM folded
+WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
+"""
