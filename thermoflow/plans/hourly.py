@@ -16,7 +16,6 @@ from thermoflow.operators import loads, marts, polls
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
 from thermoflow.sources import feeds
-from thermoflow.sources.tables import dedup_landed_payloads
 
 WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "quarantine", "mart_log")
 
@@ -49,10 +48,13 @@ def plan_raw_load(
     poll_table = polls.polls_of(validated)
     stored = wh.read("raw").select("id")
     added, outcomes = polls.apply_polls(rows, poll_table, stored, order)
+    # Only rejected payloads need their bodies again: join the (few) reject
+    # reasons first, so deduplication shuffles just those bodies rather than
+    # the whole landing table a second time.
     reasons = validated.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     rejected = (
-        dedup_landed_payloads(payloads)
-        .join(reasons, "payload_id")
+        payloads.join(reasons, "payload_id")
+        .dropDuplicates(["payload_id"])
         .select("payload_id", "poll_id", "area", "source", "fetched_at", "landed_at", "reason", "body")
     )
     return added, outcomes, rejected
