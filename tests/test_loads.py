@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.payload_rows import OM, OM_1, POLL1_AT, frame, golden_rows, payload
 from thermoflow import schemas
-from thermoflow.operators import polls
+from thermoflow.operators import marts, polls
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import scratch_path
@@ -103,4 +103,14 @@ def test_stream_equals_batch_in_arrival_order(spark, tables_dir):
         ingest.run_ingest_stream(stream, loader, scratch_path(spark, f"ck-{uuid.uuid4().hex}"))
         got = sorted(tuple(r) for r in wh.read("raw").collect())
         assert got == expected, parts
+        # Marts updated period by period equal a full rebuild over the final raw table.
+        inc = {(r.grain, r.period_start, r.area): r.avg_temperature for r in wh.current_marts().collect()}
+        full = {
+            (r.grain, r.period_start, r.area): r.avg_temperature
+            for r in marts.mart_grains(wh.read("raw")).collect()
+        }
+        assert inc.keys() == full.keys()
+        for k, v in full.items():
+            a = inc[k]
+            assert (a is None and v is None) or (a != a and v != v) or abs(a - v) <= 1e-9 * max(1, abs(v)), k
         assert loader.outcomes().select("poll_id").distinct().count() == loader.outcomes().count()

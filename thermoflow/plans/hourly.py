@@ -8,10 +8,13 @@ raw table as it stands.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
+from thermoflow.functions.calendar import wall_clock_literal
 from thermoflow.operators import loads, marts, polls
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
@@ -80,11 +83,13 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
     return staged
 
 
-def complete_downstream(wh: Warehouse) -> None:
+def complete_downstream(wh: Warehouse, added: DataFrame | None = None) -> None:
     """Bring fact, dimension and marts level with the raw table.
 
     Each step is derived from the raw table as it stands, so this also
-    finishes a run that stopped after its raw append.
+    finishes a run that stopped after its raw append. Given the rows just
+    added, the marts are updated in the periods they touch instead of
+    rebuilt.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
     raw = wh.read("raw")
@@ -98,7 +103,38 @@ def complete_downstream(wh: Warehouse) -> None:
     )
     if not new_dim.isEmpty():
         wh.append("dim_area", new_dim)
-    wh.publish_marts(marts.mart_grains(raw))
+    if added is None:
+        wh.publish_marts(marts.mart_grains(raw))
+    else:
+        update_marts(wh, added)
+
+
+def update_marts(wh: Warehouse, added: DataFrame) -> None:
+    """Publish marts where only the periods holding newly added rows change.
+
+    The touched ``(grain, period_start, area)`` keys come from the added rows
+    (small); their means are recomputed over the raw rows of those whole
+    periods only (a time-range filter that reaches the Parquet scan), and
+    every other period is carried over from the current snapshot. A stream
+    therefore does work in proportion to what it adds, not to all history.
+    Before the first snapshot the marts are built in full.
+    """
+    if wh.latest_mart_version() is None:
+        wh.publish_marts(marts.mart_grains(wh.read("raw")))
+        return
+    span = added.agg(F.min("datetime"), F.max("datetime")).first()
+    if span[0] is None:
+        return
+    lo, hi = marts.touched_bounds(span[0].date(), span[1].date())
+    keys = ["grain", "period_start", "area"]
+    touched = materialize(marts.mart_grains(added).select(*keys).distinct())
+    raw = wh.read("raw").where(
+        (F.col("datetime") >= wall_clock_literal(lo))
+        & (F.col("datetime") < wall_clock_literal(hi + dt.timedelta(days=1)))
+    )
+    fresh = marts.mart_grains(raw).join(touched, keys, "left_semi")
+    kept = wh.current_marts().join(touched, keys, "left_anti")
+    wh.publish_marts(kept.unionByName(fresh))
 
 
 def hourly_load(wh: Warehouse, payloads: DataFrame) -> DataFrame:

@@ -132,13 +132,17 @@ class Warehouse:
         self.append("mart_log", log)
         return version
 
+    def latest_mart_version(self) -> int | None:
+        """Version of the newest committed mart snapshot, or None."""
+        self.create_if_absent("mart_log")
+        return self.read("mart_log").agg(F.max("version")).first()[0]
+
     def current_marts(self) -> DataFrame:
         """The newest committed mart snapshot; empty before the first refresh."""
-        self.create_if_absent("mart_log")
-        row = self.read("mart_log").agg(F.max("version")).first()
-        if row[0] is None:
+        version = self.latest_mart_version()
+        if version is None:
             return self.spark.createDataFrame([], MARTS)
         snap = self.spark.read.schema(
             StructType([f for f in MARTS.fields if f.name != "grain"] + [MARTS["grain"]])
-        ).parquet(f"{self.path('marts')}/version={row[0]}")
+        ).parquet(f"{self.path('marts')}/version={version}")
         return snap.select(*[f.name for f in MARTS.fields])
