@@ -90,3 +90,37 @@ def test_batch_preview_and_profile(spark, case):
         want[r["source"]][0] += 1
         want[r["source"]][1].add(r["payload_id"])
     assert prof == {s: (n, len(p)) for s, (n, p) in want.items()}
+
+
+def _paths(doc, prefix=""):
+    out = set()
+    if isinstance(doc, dict):
+        for k, v in doc.items():
+            p = k if prefix == "" else f"{prefix}.{k}"
+            out.add(p)
+            out |= _paths(v, p)
+    elif isinstance(doc, list):
+        for v in doc:
+            out.add(prefix + "[]")
+            out |= _paths(v, prefix + "[]")
+    return out
+
+
+def test_payload_field_inventory(spark, data_root):
+    import json
+
+    tables = f"{data_root}/odd"
+    seen, counts = set(), defaultdict(int)
+    for r in read_table(spark, tables, "payloads").select("payload_id", "source", "body").collect():
+        if r.payload_id in seen:
+            continue
+        seen.add(r.payload_id)
+        try:
+            doc = json.loads(r.body) if r.body is not None else None
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            for p in _paths(doc):
+                counts[(r.source, p)] += 1
+    got = {(r.source, r.path): r.n_payloads for r in jobs.payload_field_inventory(spark, tables).collect()}
+    assert got == dict(counts)
