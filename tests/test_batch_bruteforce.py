@@ -124,3 +124,20 @@ def test_payload_field_inventory(spark, data_root):
                 counts[(r.source, p)] += 1
     got = {(r.source, r.path): r.n_payloads for r in jobs.payload_field_inventory(spark, tables).collect()}
     assert got == dict(counts)
+
+
+def test_reject_summary(spark, data_root):
+    tables = f"{data_root}/odd"
+    reasons = {r.payload_id: r.reason for r in jobs.validate_payloads(spark, tables).collect()}
+    want_n, want_polls = defaultdict(set), defaultdict(set)
+    for r in read_table(spark, tables, "payloads").collect():
+        if reasons[r.payload_id] is None:
+            continue
+        k = (r.source, reasons[r.payload_id], r.landed_at.date())
+        want_n[k].add(r.payload_id)
+        want_polls[k].add(r.poll_id)
+    got = {
+        (r.source, r.reason, r.landed_date): (r.n_payloads, r.n_polls)
+        for r in jobs.reject_summary(spark, tables).collect()
+    }
+    assert got == {k: (len(v), len(want_polls[k])) for k, v in want_n.items()}

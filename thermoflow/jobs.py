@@ -67,6 +67,10 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.validate_payloads(_payloads(spark, tables_dir))
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.reject_summary(_payloads(spark, tables_dir))
+
+
 def dedup_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedup(_payloads(spark, tables_dir))
 

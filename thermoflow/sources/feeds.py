@@ -196,6 +196,20 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     return validated_payloads(payloads).select("payload_id", "poll_id", "area", "source", "reason")
 
 
+def reject_summary(payloads: DataFrame) -> DataFrame:
+    """Rejected distinct payloads per provider, reason and landing day.
+
+    A monitoring view of feed health: a provider that starts sending error
+    objects or cut-off bodies shows up as a jump in one reason on one day.
+    """
+    return (
+        validated_payloads(payloads)
+        .where(F.col("reason").isNotNull())
+        .groupBy("source", "reason", F.col("landed_at").cast("date").alias("landed_date"))
+        .agg(F.count("*").alias("n_payloads"), F.count_distinct("poll_id").alias("n_polls"))
+    )
+
+
 def flatten(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One keyed row per element of every accepted payload.
 
