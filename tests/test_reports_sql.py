@@ -31,6 +31,8 @@ CASES = [
     (jobs.missing_history_requests, reports.MISSING_HISTORY_REQUESTS_SQL),
     (jobs.area_spelling_variants, reports.AREA_SPELLING_VARIANTS_SQL),
     (jobs.refresh_marts, marts.REFRESH_MARTS_SQL),
+    (jobs.record_key, reports.RECORD_KEY_SQL),
+    (jobs.audit_record_keys, reports.AUDIT_RECORD_KEYS_SQL),
     (jobs.refresh_marts_range, marts.REFRESH_MARTS_RANGE_SQL),
 ]
 

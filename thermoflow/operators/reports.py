@@ -470,3 +470,20 @@ SELECT area, folded, in_locations, payload_rows, reading_rows
 FROM folded
 WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) > 1)
 """
+
+_KEY_TEXT_SQL = """
+    CASE WHEN epoch_us(datetime) % 1000000 <> 0
+         THEN strftime(datetime, '%Y-%m-%d %H:%M:%S.%f')
+         ELSE strftime(datetime, '%Y-%m-%d %H:%M:%S') END || area || source
+"""
+
+RECORD_KEY_SQL = f"""
+SELECT id, {_KEY_TEXT_SQL} AS key_text, md5({_KEY_TEXT_SQL}) AS computed_id
+FROM readings
+"""
+
+AUDIT_RECORD_KEYS_SQL = f"""
+SELECT id, datetime, area, source, md5({_KEY_TEXT_SQL}) AS expected_id
+FROM readings
+WHERE id IS DISTINCT FROM md5({_KEY_TEXT_SQL})
+"""
