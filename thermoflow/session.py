@@ -2,33 +2,54 @@
 
 Jobs that must cut lineage or stage rows before an append write them under
 the shared folder the cluster names in ``spark.checkpoint.dir``. That folder
-must be reachable from every executor (HDFS, S3, a shared mount), so nothing
-here ever falls back to a machine-local temporary folder.
+must be reachable from every executor (HDFS, S3, a shared mount), so on a
+cluster nothing here falls back to a machine-local temporary folder; only a
+single-machine ``local`` session without the setting gets one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a single-machine ``local`` session without one gets a fresh folder
+    of its own, since there every task sees the same disk; on a cluster an
+    unset folder is an error.
+    """
     found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not found:
         try:
-            found = spark.sparkContext.getCheckpointDir()
+            found = sc.getCheckpointDir()
         except Exception:
             found = None
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="thermoflow-checkpoints-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
             "shared by all executors before running jobs that stage intermediate tables"
         )
+    if not _context_dir_set(sc):
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
+def _context_dir_set(sc) -> bool:
+    try:
+        return bool(sc.getCheckpointDir())
+    except Exception:
+        return False
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
