@@ -114,3 +114,27 @@ def test_stream_equals_batch_in_arrival_order(spark, tables_dir):
             a = inc[k]
             assert (a is None and v is None) or (a != a and v != v) or abs(a - v) <= 1e-9 * max(1, abs(v)), k
         assert loader.outcomes().select("poll_id").distinct().count() == loader.outcomes().count()
+
+
+def test_rerun_of_a_micro_batch_loses_and_doubles_nothing(spark, tables_dir):
+    payloads = spark.read.schema(schemas.PAYLOADS).parquet(f"{tables_dir}/payloads.parquet")
+    rows = [tuple(r) for r in payloads.orderBy("landed_at", "payload_id").collect()]
+    half = len(rows) // 2
+    batches = [frame(spark, rows[:half]), frame(spark, rows[half:])]
+
+    def run(repeat_second: bool):
+        wh = empty_warehouse(spark)
+        loader = ingest.StreamLoader(wh)
+        loader.process(batches[0], 0)
+        loader.process(batches[1], 1)
+        if repeat_second:
+            # A failure after the batch's writes makes the engine run it again.
+            loader.process(batches[1], 1)
+        loader.flush()
+        return (
+            sorted(tuple(r) for r in wh.read("raw").collect()),
+            sorted(tuple(r) for r in loader.outcomes().collect()),
+            wh.read("fact").count(),
+        )
+
+    assert run(True) == run(False)
