@@ -14,7 +14,7 @@ from thermoflow.sources.tables import read_table
 
 
 def serial_apply(rows, poll_info, stored, order):
-    """Reference loop: polls in order, first write wins, all-or-nothing polls."""
+    """Plain loop: polls in order, first write wins, all-or-nothing polls."""
     by_poll = defaultdict(list)
     for r in rows:
         by_poll[r["poll_id"]].append(r)
