@@ -146,7 +146,7 @@ class ByteBpe:
         pairs = sorted((a * len(self.tokens) + b, r) for a, b, r in splits if a is not None and b is not None)
         self.pairs = np.array([*(p for p, _ in pairs), 1 << 62])
         self.pair_ranks = np.array([*(r for _, r in pairs), NONE], np.int32)
-        self.pieces = Pieces(self.merge, CACHED_PIECES)
+        self.pieces = Pieces(lambda new: [np.array(i, np.int32).tobytes() for i in self.merge(new)], CACHED_PIECES)
 
     def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """The ids of each piece: join the pair of lowest rank, leftmost first."""

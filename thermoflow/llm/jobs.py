@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import byte_bpe, token_counts, token_store
+from thermoflow.llm import byte_bpe, mixing, private_data, simhash, token_counts, token_store, toxicity
 from thermoflow.llm.files import vocabulary
-from thermoflow.session import scratch_path
+from thermoflow.session import scratch_path, write_stage
 
 #: Context length of the model that the corpus is prepared for.
 MAX_TOKENS = 4096
@@ -52,3 +52,66 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(documents(spark, tables_dir), path, vocabulary("word_bpe_49k.json"), end_id=1)
     return token_store.read_documents(spark, path, "n_tokens long, ids_crc32 long", token_store.size_and_checksum)
+
+
+def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    spans = private_data.private_spans(F.col("text"))
+
+    def of(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(some):
+        return F.concat_ws(",", F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    base = ("email", "ip", "card", "phone")
+    return (
+        documents(spark, tables_dir)
+        .select("doc_id", spans.alias("spans"))
+        .select(
+            "doc_id",
+            *map(of, base),
+            F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+            listed(F.col("spans")).alias("spans"),
+        )
+    )
+
+
+def held_out():
+    """One row in five by a checksum of its id: kept from training, to test on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxic_words(spark: SparkSession, tables_dir: str) -> dict[str, float]:
+    """Word scores fitted on the labelled documents that aren't held out."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out())
+    return toxicity.fit_word_scores(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, labelled or not."""
+    found = toxicity.toxicity(F.col("text"), toxic_words(spark, tables_dir))
+    return (
+        documents(spark, tables_dir)
+        .select("doc_id", held_out().alias("held_out"), found.alias("found"))
+        .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.passages")
+    )
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    found = simhash.near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def word_count():
+    """Runs without ASCII white space in the column text; 0 if it is null."""
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document goes into a mix of all sources."""
+    sizes = documents(spark, tables_dir).select("doc_id", "source", word_count().alias("size"))
+    sizes = write_stage(sizes, scratch_path(spark, "sizes"))
+    taken = mixing.words_taken(mixing.mix(sizes))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")

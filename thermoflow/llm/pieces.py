@@ -53,12 +53,26 @@ class Pieces:
         return [self.known[p] for p in distinct], found.indices.to_numpy(), np.cumsum([len(s) for s in starts])
 
     def join(self, texts: list[bytes], starts: list[np.ndarray]) -> list[np.ndarray]:
-        """For results that are tuples of ids: the ids of each text."""
+        """For results that are int32 ids as bytes: the ids of each text."""
         lists, piece, ends = self.look_up(texts, starts)
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        values = np.array([i for ids in lists for i in ids], np.int32)
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
+        values = np.frombuffer(b"".join(lists), np.int32)
         n_ids = sizes[piece]
         upto = np.concatenate([[0], np.cumsum(n_ids)])
         first = (np.cumsum(sizes) - sizes)[piece] - upto[:-1]
         ids = values[np.repeat(first, n_ids) + np.arange(upto[-1])]
         return np.split(ids, upto[ends])[: len(texts)]
+
+
+class Memo(dict):
+    """Results of a function by argument, emptied once it holds ``limit``."""
+
+    def __init__(self, function: Callable, limit: int):
+        super().__init__()
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value

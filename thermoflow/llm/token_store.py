@@ -16,7 +16,9 @@ no bitmap and no counts.
 from __future__ import annotations
 
 import functools
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from thermoflow.llm.pieces import Pieces, runs
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 SEGMENT_IDS = 1 << 20
 SEGMENTS = (
     "partition int, segment int, ids_before long, n_ids long, "
@@ -90,25 +92,31 @@ class Codes:
 
 
 class WordTokenizer:
-    """Ids as the tokenizers library gives them, for tokenizers that never join
-    text across a space or a line break."""
+    """Ids as the tokenizers library gives them, a distinct word at a time.
+
+    For tokenizers that ignore case and white space and never join text across
+    white space, or a letter and a full stop or comma after it.
+    """
 
     def __init__(self, definition: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
         own = tokenizers.Tokenizer.from_str(definition.decode())
 
-        def encode(words: list[bytes]) -> list[tuple[int, ...]]:
-            found = own.encode_batch([w.decode() for w in words], add_special_tokens=False)
-            return [tuple(f.ids) for f in found]
+        def encode(words: list[bytes]) -> list[bytes]:
+            found = own.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            return [array("i", f.ids).tobytes() for f in found]
 
         self.words = Pieces(encode, CACHED_WORDS)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for some in runs(texts):
             data, starts = [t.encode() for t in some], []
+            data = [raw if b"<|" in raw else raw.lower() for raw in data]  # special tokens have a case
             for raw in data:
                 codes = np.frombuffer(raw, np.uint8)
-                begins = np.empty(len(raw), bool)  # a word keeps the white space after it
-                begins[:1], begins[1:] = True, (codes[:-1] == 32) | (codes[:-1] == 10)
+                space, stop, letter = (codes == 32) | (codes == 10), (codes == 46) | (codes == 44), (codes | 32) - 97 < 26
+                begins = np.ones(len(raw), bool)
+                begins[1:] = space[1:] & ~space[:-1] | stop[1:] & letter[:-1]
                 starts.append(np.flatnonzero(begins))
             yield from self.words.join(data, starts)
 
