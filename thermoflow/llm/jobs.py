@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import byte_bpe, mixing, private_data, simhash, token_counts, token_store, toxicity
+from thermoflow.llm import byte_bpe, fingerprints, html_text, mixing, private_data, simhash, token_counts, token_store, toxicity, vector_search
 from thermoflow.llm.files import vocabulary
 from thermoflow.session import scratch_path, write_stage
 
@@ -115,3 +115,27 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = write_stage(sizes, scratch_path(spark, "sizes"))
     taken = mixing.words_taken(mixing.mix(sizes))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and see how far an edit and a stranger move it."""
+    return fingerprints.compare_with_next(documents(spark, tables_dir))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, on a grid of 1/1024.
+
+    Embeddings that are null or hold a null, infinite or NaN value take no part.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    stored = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    vectors = stored.where(F.col("embedding").isNotNull() & finite).select("vec_id", grid.alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    found = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
