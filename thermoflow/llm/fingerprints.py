@@ -119,6 +119,8 @@ def compare_with_next(docs: DataFrame, rows_per_range: int = 20_000) -> DataFram
     in_turn = Window.orderBy("range")
     before = F.coalesce(F.lag("range").over(in_turn), F.max("range").over(Window.partitionBy()))
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id")).select("doc_id", before.alias("range"))
+    if n < 1_000_000:  # a few MB at most, so that only the texts needed leave their place
+        firsts = F.broadcast(firsts)
     heads = docs.join(firsts, "doc_id").groupBy("doc_id", "range").agg(F.min("text").alias("text"))
     own = docs.select("doc_id", "text", range_of("doc_id").alias("range"), F.lit(False).alias("head"))
     dealt = own.unionByName(heads.withColumn("head", F.lit(True)))
