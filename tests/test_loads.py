@@ -138,3 +138,40 @@ def test_rerun_of_a_micro_batch_loses_and_doubles_nothing(spark, tables_dir):
         )
 
     assert run(True) == run(False)
+
+
+def test_stream_runs_on_one_checkpoint_add_up(spark):
+    """Each run of a scheduled stream loads the files that came since the last."""
+    wh = empty_warehouse(spark)
+    landing, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "checkpoint")
+    for run in range(3):
+        times = [f"2025-0{run + 1}-0{d}T00:00" for d in (1, 2, 3)]
+        body = {"hourly": {"time": times, "temperature_2m": [1.0, 2.0, 3.0]}}
+        at = POLL1_AT + dt.timedelta(hours=run)
+        frame(spark, [payload(run, run, OM, body, at)]).coalesce(1).write.parquet(f"{landing}/run-{run}")
+        stream = ingest.read_payload_stream(spark, f"{landing}/*")
+        loader = ingest.StreamLoader(wh)
+        ingest.run_ingest_stream(stream, loader, checkpoint)
+        assert wh.read("raw").count() == 3 * (run + 1)
+        assert wh.read("fact").count() == 3 * (run + 1)
+        assert loader.outcomes().count() == run + 1
+
+
+def test_rerun_does_not_revive_a_failed_poll(spark):
+    """The first poll fails on a repeated new key, which the second one then stores."""
+    wh = empty_warehouse(spark)
+    hours = ["2025-11-02T01:00", "2025-11-02T01:00", "2025-11-02T02:00"]
+    failed = {"hourly": {"time": hours, "temperature_2m": [1.0, 2.0, 3.0]}}
+    loaded = {"hourly": {"time": hours[:1], "temperature_2m": [4.0]}}
+    later = POLL1_AT + dt.timedelta(hours=1)
+    rejected = payload(3, 3, OM, "not json", later)
+    df = frame(spark, [payload(1, 1, OM, failed, POLL1_AT), payload(2, 2, OM, loaded, later), rejected])
+
+    def state():
+        return [sorted(map(str, wh.read(t).collect())) for t in ("raw", "poll_outcomes", "quarantine")]
+
+    hourly.load_raw(wh, df)
+    before = state()
+    assert list(map(len, before)) == [1, 3, 1]
+    hourly.load_raw(wh, df)
+    assert state() == before

@@ -67,19 +67,25 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
     """Append unseen keys of loaded polls to raw; record outcomes and rejects.
 
     The rows are staged to a written table first, so the append cannot
-    change what was planned, and the key check runs on the staged rows.
+    change what was planned, and the key check runs on the staged rows. Polls
+    that an earlier load has judged are left out, so a rerun changes nothing;
+    outcomes are written last, so a run that stopped before judges them again.
     Returns the staged rows (six columns); nothing is written when empty.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
-    added, outcomes, rejected = plan_raw_load(wh, payloads, order)
+    judged = wh.read("poll_outcomes").select("poll_id").distinct()
+    added, outcomes, rejected = plan_raw_load(wh, payloads.join(judged, "poll_id", "left_anti"), order)
+    outcomes = write_stage(outcomes.withColumn("run_at", F.localtimestamp()), scratch_path(wh.spark, "outcome-stage"))
     staged = write_stage(
         added.select(*schemas.OBS_COLUMNS), scratch_path(wh.spark, "raw-stage")
     )
-    wh.append("poll_outcomes", outcomes.withColumn("run_at", F.localtimestamp()))
-    wh.append("quarantine", rejected)
     if not staged.isEmpty():
         check_keys(staged)
         wh.append("raw", staged)
+    if not outcomes.isEmpty():
+        kept = wh.read("quarantine").select("payload_id")
+        wh.append("quarantine", write_stage(rejected.join(kept, "payload_id", "left_anti"), scratch_path(wh.spark, "reject-stage")))
+        wh.append("poll_outcomes", outcomes)
     return staged
 
 
