@@ -24,4 +24,4 @@ def nfc(texts: pd.Series) -> pd.Series:
 
 def fold_area(area: Column) -> Column:
     """Area text in NFC, without surrounding white space, in lower case."""
-    return F.lower(F.regexp_replace(nfc(area), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(nfc(area), r"(?U)^\s+|\s+$", ""))

@@ -236,8 +236,12 @@ def _first_week(readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     return lo, lo + dt.timedelta(days=7)
 
 
-def refresh_marts_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the marts, then replace only the periods touching the first week.
+def refresh_marts_range(
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """Publish the marts, then replace only the periods touching ``start`` to ``end``.
+
+    Both dates are included; without them it is the first seven days stored.
 
     Returns the recomputed periods; the published snapshot keeps every other
     period as it was.
@@ -245,24 +249,33 @@ def refresh_marts_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
     raw = wh.read("raw")
     wh.publish_marts(marts.mart_grains(raw))
-    lo, hi = _first_week(raw)
-    touched = materialize(marts.refresh_marts_range(raw, lo.date(), hi.date()))
-    wh.publish_marts(marts.replace_periods(wh.current_marts(), touched, lo.date(), hi.date()))
+    start = start or _first_week(raw)[0].date()
+    end = end or start + dt.timedelta(days=6)
+    touched = materialize(marts.refresh_marts_range(raw, start, end))
+    wh.publish_marts(marts.replace_periods(wh.current_marts(), touched, start, end))
     return touched
 
 
-def time_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def time_range_filter(
+    spark: SparkSession, tables_dir: str, lo: dt.datetime | None = None, hi: dt.datetime | None = None
+) -> DataFrame:
+    """Readings from ``lo`` up to, not including, ``hi``; by default seven days from the first."""
     r = _readings(spark, tables_dir)
-    lo, hi = _first_week(r)
-    return reports.time_range_filter(r, lo, hi)
+    lo = lo or _first_week(r)[0]
+    return reports.time_range_filter(r, lo, hi or lo + dt.timedelta(days=7))
 
 
-def missing_history_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_history_requests(
+    spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """One-day requests for every date with missing hours, by default over the whole stored series."""
     r = _readings(spark, tables_dir)
-    lo, hi = _first_week(r)
-    return reports.missing_history_requests(
-        read_table(spark, tables_dir, "locations"), r, lo.date(), hi.date()
-    )
+    first, last = r.agg(F.min("datetime"), F.max("datetime")).first()
+    start, end = start or (first and first.date()), end or (last and last.date())
+    locations = read_table(spark, tables_dir, "locations")
+    if start is None or end is None or start > end:
+        locations, start, end = locations.limit(0), dt.date(1970, 1, 1), dt.date(1970, 1, 1)
+    return reports.missing_history_requests(locations, r, start, end)
 
 
 def source_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:

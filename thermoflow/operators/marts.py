@@ -129,7 +129,8 @@ def replace_periods(current: DataFrame, fresh: DataFrame, start: dt.date, end: d
 def _same(a: Column, b: Column) -> Column:
     """Equal within 1e-9 relative; null equals null and NaN equals NaN."""
     both_nan = F.isnan(a) & F.isnan(b)
-    close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+    # NaN sorts as equal to itself, so a number and a NaN would seem close.
+    close = ~F.isnan(a) & ~F.isnan(b) & (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
     return (a.isNull() & b.isNull()) | (a.isNotNull() & b.isNotNull() & (both_nan | (a == b) | close))
 
 
@@ -184,7 +185,7 @@ REFRESH_MARTS_RANGE_SQL = """
 WITH marts AS (""" + REFRESH_MARTS_SQL + """),
 bounds AS (
     SELECT CAST(min(datetime) AS DATE) AS s,
-           CAST(min(datetime) + INTERVAL 7 DAY AS DATE) AS e FROM readings
+           CAST(min(datetime) + INTERVAL 6 DAY AS DATE) AS e FROM readings
 )
 SELECT m.* FROM marts m, bounds b
 WHERE (m.grain = 'day' AND m.period_start BETWEEN b.s AND b.e)

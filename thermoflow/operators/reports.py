@@ -434,7 +434,7 @@ WHERE datetime >= (SELECT min(datetime) FROM readings)
 MISSING_HISTORY_REQUESTS_SQL = """
 WITH bounds AS (
     SELECT CAST(min(datetime) AS DATE) AS lo,
-           CAST(min(datetime) + INTERVAL 7 DAY AS DATE) AS hi FROM readings
+           CAST(max(datetime) AS DATE) AS hi FROM readings
 ),
 days AS (
     SELECT a.area, CAST(unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS DATE) AS request_date

@@ -18,7 +18,6 @@ and everything is a built-in expression: no Python runs on the executors.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -193,7 +192,9 @@ def validated_payloads(payloads: DataFrame, with_polls: bool = False) -> DataFra
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct payload with its reject reason, null when accepted."""
-    return validated_payloads(payloads).select("payload_id", "poll_id", "area", "source", "reason")
+    # Copies are dropped after parsing, so that no body is shuffled.
+    reasons = parse_payloads(payloads).select("payload_id", "poll_id", "area", "source", "reason")
+    return reasons.dropDuplicates(["payload_id"])
 
 
 def reject_summary(payloads: DataFrame) -> DataFrame:
@@ -265,21 +266,15 @@ def ingest_timeline(payloads: DataFrame) -> DataFrame:
 
 
 def union_feeds(payloads: DataFrame) -> DataFrame:
-    """All three feeds stacked into one batch; duplicates are kept.
-
-    The three feed readers are ``unionByName`` of per-source scans, so each
-    scan pushes its own ``source`` filter down to Parquet.
-    """
-    frames = [_feed(payloads, s) for s in schemas.SOURCES]
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all three feeds as one batch, from one scan; duplicates are kept."""
+    return batch_rows(payloads).select(*FLAT_COLUMNS)
 
 
 def batch_rows(payloads: DataFrame, with_polls: bool = False) -> DataFrame:
     """The union of all feeds from one parse of the landed payloads.
 
-    Unlike :func:`union_feeds` this reads and deduplicates the payload table
-    once for all sources; with ``with_polls`` rows carry ``poll_time``,
-    ``arrival`` and ``poll_reason`` of their poll.
+    With ``with_polls`` rows carry ``poll_time``, ``arrival`` and ``poll_reason``
+    of their poll.
     """
     keep = ["poll_time", "arrival", "poll_reason"] if with_polls else []
     return flatten(validated_payloads(payloads, with_polls=with_polls), keep=keep)
