@@ -53,7 +53,10 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs a, b of ids whose distinct fingerprints differ by at most ``max_bits``."""
+    """Pairs a, b of ids whose distinct fingerprints differ by at most ``max_bits``.
+
+    A pair that is alike in several segments comes once for each.
+    """
     n = max_bits // 2 + 1
     bounds = [64 * i // n for i in range(n + 1)]
     keys = [
