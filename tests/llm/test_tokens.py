@@ -16,7 +16,7 @@ from thermoflow.llm.files import vocabulary
 from thermoflow.session import scratch_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PARTS = ["'", "'s", "re", "ll", "the", "The", " ", "  ", "\n", "\t", "1", "é", "É", "中", "!?", ".", ",", "…", "▁", "<s>", "<|endoftext|>", "😀", "　", "x" * 70]
+PARTS = ["'", "'s", "re", "ll", "the", "The", " ", "  ", "\n", "\t", "1", "é", "É", "中", "ÿ", "×", "÷", "!?", ".", ",", "…", "▁", "<s>", "<|endoftext|>", "😀", "　", "x" * 70]
 
 
 def odd_texts(n: int) -> list[str]:

@@ -16,6 +16,7 @@ no bitmap and no counts.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from array import array
@@ -95,26 +96,35 @@ class WordTokenizer:
     """Ids as the tokenizers library gives them, a distinct word at a time.
 
     For tokenizers that ignore case and white space and never join text across
-    white space, or a letter and a full stop or comma after it.
+    white space, or a letter and a full stop or comma after it, nor cut a word of
+    small letters before the merges.
     """
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks fill the cores
         own = tokenizers.Tokenizer.from_str(definition.decode())
 
+        merges = tokenizers.Tokenizer(own.model)  # all that a word of the letters a to z needs
+
         def encode(words: list[bytes]) -> list[bytes]:
-            found = own.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [array("i", f.ids).tobytes() for f in found]
+            texts = [w.decode().strip(" ") for w in words]
+            plain = [t.isascii() and t.isalpha() and t.islower() for t in texts]
+            of_letters = iter(merges.encode_batch_fast(list(itertools.compress(texts, plain)), add_special_tokens=False))
+            others = iter(own.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
+            return [array("i", next(of_letters if p else others).ids).tobytes() for p in plain]
 
         self.words = Pieces(encode, CACHED_WORDS)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for some in runs(texts):
             data, starts = [t.encode() for t in some], []
-            data = [raw if b"<|" in raw else raw.lower() for raw in data]  # special tokens have a case
+            # Special tokens have a case. All white space is alike.
+            data = [(raw if b"<|" in raw else raw.lower()).replace(b"\n", b" ") for raw in data]
             for raw in data:
                 codes = np.frombuffer(raw, np.uint8)
-                space, stop, letter = (codes == 32) | (codes == 10), (codes == 46) | (codes == 44), (codes | 32) - 97 < 26
+                space, stop, letter = codes == 32, (codes == 46) | (codes == 44), (codes | 32) - 97 < 26
+                # So are U+00C0 to U+00FF, but for the signs of multiplication and division.
+                letter[1:] |= (codes[:-1] == 0xC3) & (codes[1:] & 0xDF != 0x97)
                 begins = np.ones(len(raw), bool)
                 begins[1:] = space[1:] & ~space[:-1] | stop[1:] & letter[:-1]
                 starts.append(np.flatnonzero(begins))
