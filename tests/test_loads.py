@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.payload_rows import OM, OM_1, POLL1_AT, frame, golden_rows, payload
 from thermoflow import schemas
-from thermoflow.operators import marts, polls
+from thermoflow.operators import polls
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import scratch_path
@@ -89,55 +90,32 @@ def _split_landing(spark, rows, parts):
     return root
 
 
-def test_stream_equals_batch_in_arrival_order(spark, tables_dir):
-    payloads = spark.read.schema(schemas.PAYLOADS).parquet(f"{tables_dir}/payloads.parquet")
-    rows = payloads.orderBy("landed_at", "payload_id").collect()
-    batch_wh = empty_warehouse(spark)
-    hourly.load_raw(batch_wh, payloads, polls.STREAM_ORDER)
-    expected = sorted(tuple(r) for r in batch_wh.read("raw").collect())
-    for parts in (1, 4):
-        landing = _split_landing(spark, [tuple(r) for r in rows], parts)
-        wh = empty_warehouse(spark)
-        loader = ingest.StreamLoader(wh)
-        stream = ingest.read_payload_stream(spark, f"{landing}/*", files_per_batch=1)
-        ingest.run_ingest_stream(stream, loader, scratch_path(spark, f"ck-{uuid.uuid4().hex}"))
-        got = sorted(tuple(r) for r in wh.read("raw").collect())
-        assert got == expected, parts
-        # Marts updated period by period equal a full rebuild over the final raw table.
-        inc = {(r.grain, r.period_start, r.area): r.avg_temperature for r in wh.current_marts().collect()}
-        full = {
-            (r.grain, r.period_start, r.area): r.avg_temperature
-            for r in marts.mart_grains(wh.read("raw")).collect()
-        }
-        assert inc.keys() == full.keys()
-        for k, v in full.items():
-            a = inc[k]
-            assert (a is None and v is None) or (a != a and v != v) or abs(a - v) <= 1e-9 * max(1, abs(v)), k
-        assert loader.outcomes().select("poll_id").distinct().count() == loader.outcomes().count()
-
-
-def test_rerun_of_a_micro_batch_loses_and_doubles_nothing(spark, tables_dir):
-    payloads = spark.read.schema(schemas.PAYLOADS).parquet(f"{tables_dir}/payloads.parquet")
-    rows = [tuple(r) for r in payloads.orderBy("landed_at", "payload_id").collect()]
-    half = len(rows) // 2
-    batches = [frame(spark, rows[:half]), frame(spark, rows[half:])]
-
-    def run(repeat_second: bool):
-        wh = empty_warehouse(spark)
-        loader = ingest.StreamLoader(wh)
-        loader.process(batches[0], 0)
-        loader.process(batches[1], 1)
-        if repeat_second:
-            # A failure after the batch's writes makes the engine run it again.
-            loader.process(batches[1], 1)
-        loader.flush()
-        return (
-            sorted(tuple(r) for r in wh.read("raw").collect()),
-            sorted(tuple(r) for r in loader.outcomes().collect()),
-            wh.read("fact").count(),
-        )
-
-    assert run(True) == run(False)
+def _state(wh):
+    """The warehouse's tables as sorted text; means rounded, since their sums may run in any order."""
+    means = wh.current_marts().withColumn("avg_temperature", F.round("avg_temperature", 9))
+    tables = [wh.read("raw"), wh.read("fact"), wh.read("poll_outcomes").drop("run_at"), means]
+    return [sorted(map(str, t.collect())) for t in tables]
+
+
+@pytest.mark.parametrize("order", ["landed", "reversed", "shuffled"])
+def test_stream_equals_batch_in_any_order(spark, data_root, order):
+    payloads = spark.read.schema(schemas.PAYLOADS).parquet(f"{data_root}/odd/payloads.parquet")
+    rows = [tuple(r) for r in payloads.orderBy("landed_at", "payload_id").limit(240).collect()]
+    batch_wh, wh = empty_warehouse(spark), empty_warehouse(spark)
+    hourly.load_raw(batch_wh, frame(spark, rows), polls.STREAM_ORDER)
+    hourly.complete_downstream(batch_wh)
+    if order == "reversed":
+        rows.reverse()
+    elif order == "shuffled":
+        random.Random(3).shuffle(rows)
+    stream = ingest.read_payload_stream(spark, f"{_split_landing(spark, rows, 3)}/*", files_per_batch=1)
+    checkpoint = scratch_path(spark, "checkpoint")
+    if order == "shuffled":
+        ingest.run_with_a_stop(stream, wh, checkpoint)
+    else:
+        ingest.run_ingest_stream(stream, ingest.StreamLoader(wh), checkpoint)
+    assert _state(wh) == _state(batch_wh)
+    assert len(_state(wh)[0]) > 100
 
 
 def test_stream_runs_on_one_checkpoint_add_up(spark):

@@ -426,6 +426,18 @@ def stream_poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader.outcomes()
 
 
+def stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the stream between raw and fact table, restart it; return the fact table.
+
+    A rehearsal of a failure: the tables end as after one uninterrupted run.
+    """
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw", "fact", "dim_area"))
+    stream_ingest_mod.run_with_a_stop(
+        _stream_source(spark, tables_dir), wh, scratch_path(spark, "restart-checkpoint")
+    )
+    return wh.read("fact")
+
+
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed payloads through validation; return the rejected ones."""
     root = stream_ingest_mod.run_quarantine_stream(

@@ -3,7 +3,8 @@
 Each table is a folder of Parquet files, optionally on top of a read-only
 seed location holding earlier loads (for example an existing raw table), so a
 warehouse can continue from stored history without copying it. Appends add
-files to the warehouse's own folder; nothing is rewritten in place.
+files to the warehouse's own folder. Only rows that a stream added are replaced,
+by day of arrival, when polls turn up out of order.
 
 Marts are published as snapshots: every refresh writes all three grains in
 one job to a new ``version=N`` folder and then appends ``N`` to a small
@@ -13,6 +14,7 @@ grains of one refresh together or the previous refresh, never a mix.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.errors import AnalysisException
@@ -103,7 +105,12 @@ class Warehouse:
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table: its seed location (if any) and the warehouse's own files."""
+        """The whole table, with the rows that a stream keeps by day."""
+        stored = self.stored(name)
+        return stored.unionByName(self.streamed(name).drop("day")) if self._exists(self._days(name)) else stored
+
+    def stored(self, name: str) -> DataFrame:
+        """The table's seed location (if any) and the rows appended to it."""
         schema = TABLES[name]
         self.create_if_absent(name)
         paths = [self.path(name)]
@@ -117,6 +124,34 @@ class Warehouse:
             "append"
         ).parquet(self.path(name))
 
+    # Rows that a stream may have to replace -----------------------------------
+
+    def _days(self, name: str) -> str:
+        return f"{self.root}/streamed/{name}"
+
+    def _all_streamed(self, name: str) -> DataFrame:
+        schema = StructType([*TABLES[name].fields, StructField("day", DateType())])
+        if not self._exists(self._days(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._days(name))
+
+    def streamed(self, name: str) -> DataFrame:
+        """The table's streamed rows with their ``day``."""
+        return self._all_streamed(name).where(F.col(TABLES[name].fields[0].name).isNotNull())
+
+    def replace_days(self, name: str, rows: DataFrame, first: dt.date) -> None:
+        """Replace the streamed rows of all days from ``first`` on.
+
+        Each day so far gets a row of nulls, which readers skip, so that a day
+        left without rows is replaced too. ``rows`` must not read the table.
+        """
+        days = self._all_streamed(name).where(F.col("day") >= F.lit(first)).select("day").distinct().collect()
+        schema = StructType([*TABLES[name].fields, StructField("day", DateType())])
+        empty = self.spark.createDataFrame([(*[None] * len(TABLES[name].fields), d.day) for d in days], schema)
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(empty).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self._days(name))
+
     # Marts -----------------------------------------------------------------
 
     def publish_marts(self, marts: DataFrame) -> int:

@@ -174,8 +174,11 @@ def validated_payloads(payloads: DataFrame, with_polls: bool = False) -> DataFra
     shuffle.
     """
     df = parse_payloads(dedup_landed_payloads(payloads))
-    if not with_polls:
-        return df
+    return with_poll_columns(df) if with_polls else df
+
+
+def with_poll_columns(df: DataFrame) -> DataFrame:
+    """Add ``poll_time``, ``arrival`` and ``poll_reason`` to distinct parsed payloads."""
     w = Window.partitionBy("poll_id")
     rank = F.min(reason_rank(F.col("reason"))).over(w)
     return df.withColumns(
