@@ -71,6 +71,15 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.reject_summary(_payloads(spark, tables_dir))
 
 
+def poll_reject_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected payloads of both landing tables, with the element at fault."""
+    found = [
+        feeds.reject_detail(read_table(spark, tables_dir, name)).select(F.lit(name).alias("landing"), "*")
+        for name in ("payloads", "relayed_payloads")
+    ]
+    return found[0].unionByName(found[1])
+
+
 def dedup_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _dedup(_payloads(spark, tables_dir))
 
@@ -216,6 +225,10 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.current_marts()
 
 
+def mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.mart_history(_readings(spark, tables_dir))
+
+
 def mart_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_daily(_readings(spark, tables_dir))
 

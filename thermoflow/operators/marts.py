@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.calendar import (
@@ -49,6 +49,30 @@ def mart_grains(readings: DataFrame) -> DataFrame:
     )
 
 
+def mart_history(readings: DataFrame) -> DataFrame:
+    """Every mean as it stood after each day on which its period gained rows.
+
+    Rows are summed by day of load first, so that a period's running totals
+    cover one row a load day.
+    """
+    loaded = readings.select(
+        "area", "temperature", F.col("created_at").cast("date").alias("load_date"), F.inline(_periods(calendar_date(F.col("datetime"))))
+    )
+    daily = loaded.groupBy("grain", "period_start", "area", "load_date").agg(
+        F.count("*").alias("rows"), F.count("temperature").alias("values"), F.sum("temperature").alias("total")
+    )
+    upto = Window.partitionBy("grain", "period_start", "area").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    values = F.sum("values").over(upto)
+    return daily.select(
+        "grain",
+        "period_start",
+        "area",
+        "load_date",
+        F.when(values > 0, F.sum("total").over(upto) / values).alias("avg_temperature"),
+        F.sum("rows").over(upto).alias("n_rows"),
+    )
+
+
 def single_grain(readings: DataFrame, grain: str) -> DataFrame:
     """One mart in its published shape: period column, mean, area."""
     d = calendar_date(F.col("datetime"))

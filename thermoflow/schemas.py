@@ -101,6 +101,7 @@ PEOPLE_EXTRACT = StructType(
 
 TABLES = {
     "payloads": PAYLOADS,
+    "relayed_payloads": PAYLOADS,
     "readings": OBSERVATIONS,
     "fact_readings": OBSERVATIONS,
     "area_keys": AREA_KEYS,

@@ -200,6 +200,24 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     return reasons.dropDuplicates(["payload_id"])
 
 
+def reject_detail(payloads: DataFrame) -> DataFrame:
+    """Every rejected payload, with the first element that fails a check.
+
+    ``position`` and ``failed_check`` are null if the payload was rejected for
+    another reason than its elements. An element that fails both checks counts
+    as a bad time.
+    """
+    checks = F.transform("elements", lambda e: F.when(e["datetime"].isNull(), "bad_time").when(~e["temp_ok"], "bad_value"))
+    first = F.array_position(F.transform(checks, lambda c: c.isNotNull()), True)
+    by_element = F.col("reason").isin("bad_time", "bad_value")
+    found = F.when(by_element, F.struct((first - 1).cast("int").alias("position"), F.filter(checks, lambda c: c.isNotNull())[0].alias("failed_check")))
+    # Copies are dropped after parsing, so that no body is shuffled.
+    detail = parse_payloads(payloads).select("payload_id", "poll_id", "area", "source", "reason", found.alias("found"))
+    return detail.where(F.col("reason").isNotNull()).dropDuplicates(["payload_id"]).select(
+        "payload_id", "poll_id", "area", "source", "reason", "found.position", "found.failed_check"
+    )
+
+
 def reject_summary(payloads: DataFrame) -> DataFrame:
     """Rejected distinct payloads per provider, reason and landing day.
 
