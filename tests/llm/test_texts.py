@@ -67,6 +67,17 @@ def test_masking():
     assert private_data.mask(text) == 'Ask <EMAIL> or <PHONE>, token = "<SECRET>"; IBAN <IBAN>.'
 
 
+def test_account_numbers_end_where_their_country_says():
+    # These account numbers are made up for the test, or examples from the standard.
+    known, unknown = "DE89 3704 0044 0532 0130 00", "ZZ27 3704 0044 0532 0130 00"
+    plain = unknown[5:].replace(" ", "") + "3535"
+    unknown = f"ZZ{98 - int(plain + '00') % 97:02d}{unknown[4:]}"
+    for number in (known, known.replace(" ", ""), unknown):
+        for after in ("", " BIC COBADEFFXXX", " 2024", " EUR 100", ", BIC", " IBAN"):
+            assert private_data.mask(f"IBAN {number}{after}") == f"IBAN <IBAN>{after}"
+    assert private_data.mask(f"IBAN DE00 3704 0044 0532 0130 00 IBAN {known} BIC") == "IBAN DE00 3704 0044 0532 0130 00 IBAN <IBAN> BIC"
+
+
 def test_best_passages_equal_all_maximal_runs():
     rng = random.Random(5)
 

@@ -13,7 +13,7 @@ pass. Kinds, in the order in which spans are listed:
 * ``secret``: the value given to a password, token or key.
 
 Spans of one kind don't overlap. A span that fails validation is dropped, and
-the search goes on behind it.
+the search goes on behind it; for account numbers, behind the word IBAN.
 """
 
 from __future__ import annotations
@@ -34,6 +34,16 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"[ :]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    entry[:2]: int(entry[2:])
+    for entry in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 "
+        "FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 "
+        "LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 "
+        "SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 SECRET = re.compile(r"""["']?\s?[:=]\s?["']?([A-Za-z0-9_+/.=~-]{8,})""")
 SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "access_key")
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -49,11 +59,25 @@ def _valid_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and (sum(digits[-1::-2]) + sum(doubled)) % 10 == 0
 
 
-def _valid_iban(text: str) -> bool:
-    plain = text.replace(" ", "")
+def _valid_iban(plain: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _account(text: str) -> str:
+    """The account number at the start of ``text``, which may go on with other
+    words in capitals or numbers; empty if there is none.
+
+    It is as long as its country sets. For an unknown country, it is the longest
+    row of groups with valid check digits.
+    """
+    groups, length = text.split(" "), IBAN_LENGTHS.get(text[:2])
+    for n in range(len(groups), 0, -1):
+        plain = "".join(groups[:n])
+        if (len(plain) == length if length else len(plain) >= 15) and _valid_iban(plain):
+            return " ".join(groups[:n])
+    return ""
+
+
 @functools.cache
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -97,8 +121,11 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif anchor == "phone":
             if at >= done["phone"] and (m := PHONE.match(text, at)):
                 keep("phone", at, m.end(), 8 <= len(_digits(m[0])) <= 15)
-        elif at >= done[anchor] and (m := (IBAN if anchor == "iban" else SECRET).match(text, at + 1)):
-            keep(anchor, *m.span(1), anchor == "secret" or _valid_iban(m[1]))
+        elif anchor == "iban":
+            if at >= done["iban"] and (m := IBAN.match(text, at + 1)) and (number := _account(m[1])):
+                keep("iban", m.start(1), m.start(1) + len(number), True)
+        elif at >= done["secret"] and (m := SECRET.match(text, at + 1)):
+            keep("secret", *m.span(1), True)
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
