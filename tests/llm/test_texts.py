@@ -117,3 +117,13 @@ def test_fingerprints_follow_edits(spark):
     assert found[0].near_edited > 0.2 > found[0].near_next
     assert fingerprints.likeness(found[0].fingerprint, fingerprints.fingerprint(texts[0])) == 1.0
     assert fingerprints.compare_with_next(docs.limit(0)).count() == 0
+
+
+def test_texts_on_both_sides_of_a_length_limit_are_compared():
+    rng = random.Random(10)
+    for limit, least in ((64, 0.8), (16, 0.6)):
+        text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=limit + 1))
+        prints = fingerprints.fingerprint(text), fingerprints.fingerprint(text[:-2])
+        assert fingerprints.texts_alike(text, text[:-2], *prints) > least
+        assert fingerprints.texts_alike(text[:-2], text, *prints[::-1]) > least
+    assert fingerprints.texts_alike("", text, "", prints[0]) == 0

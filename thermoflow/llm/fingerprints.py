@@ -61,14 +61,20 @@ def anchors(codes: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def fingerprint(text: str) -> str:
+def anchor_size(n_chars: int) -> int:
+    """Characters of an anchor in a text of this length; 0 if it is too short for any."""
+    return next((size for least, size in LENGTHS if n_chars >= least), 0)
+
+
+def fingerprint(text: str, size: int | None = None) -> str:
     """Up to KEPT anchors of a text, eight hex digits each, in text order.
 
-    Of equal anchors the first counts. A single character is its own anchor; an
+    Of equal anchors the first counts. Anchors have ``size`` characters, or as
+    many as suit the text. With size 0, each character is its own anchor; an
     empty text has an empty fingerprint.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    size = next((size for least, size in LENGTHS if len(codes) >= least), 0)
+    size = anchor_size(len(codes)) if size is None else size
     found = anchors(codes, size) if size else codes
     values, places = np.unique(found, return_index=True)
     return "".join(f"{v:08x}" for v in found[np.sort(places[:KEPT])].tolist())
@@ -94,6 +100,19 @@ def likeness(a: str, b: str) -> float:
     return len(ends) / max(1, len({*x, *y}))
 
 
+def texts_alike(a: str, b: str, print_a: str, print_b: str) -> float:
+    """The likeness of two texts, given their fingerprints.
+
+    Anchors of different lengths never match, so if the texts' own differ, both
+    are compared by those of the shorter text.
+    """
+    size_a, size_b = anchor_size(len(a)), anchor_size(len(b))
+    if a and b and size_a != size_b:
+        size = min(size_a, size_b)
+        print_a, print_b = (p if s == size else fingerprint(t, size) for t, p, s in ((a, print_a, size_a), (b, print_b, size_b)))
+    return likeness(print_a, print_b)
+
+
 def compare_with_next(docs: DataFrame, rows_per_range: int = 20_000) -> DataFrame:
     """Fingerprint every document of ``docs`` (doc_id, text), and an edited copy.
 
@@ -142,7 +161,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 edited = last_text[: len(last_text) - half] + text[:half]
                 changed = fingerprint(edited)
                 digest = hashlib.sha256(edited.encode()).hexdigest()
-                near = likeness(last_print, changed), likeness(last_print, own)
+                near = texts_alike(last_text, edited, last_print, changed), texts_alike(last_text, text, last_print, own)
                 out.append((last_id, len(last_text), digest, last_print, changed, *near))
             last = None if head else (doc_id, text, own)
         if out:
