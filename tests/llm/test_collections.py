@@ -58,3 +58,13 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(total[s] - target[s]) <= 1 for s in total)
     assert abs(sum(target.values()) - 1.5 * sum(r.size for r in found)) < 1e-6
     assert mixing.words_taken(mixing.mix(docs.limit(0))).count() == 0
+
+
+def test_small_sources_meet_their_targets(spark):
+    sizes = [(0, "large", 4_000_000), *((i, f"small{i:03}", 20) for i in range(1, 200))]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    mixed = mixing.mix(docs).where("slot is not null")
+    taken = {r.source: (r.taken, r.target) for r in mixing.words_taken(mixed).collect()}
+    assert len(taken) == 200 and all(abs(n - target) <= 1 for n, target in taken.values())
+    blocks = mixing.schedule(mixing.source_targets(docs), 1000)
+    assert blocks.count() == blocks.select("slot").distinct().count() == blocks.select("part", "block").distinct().count()

@@ -6,7 +6,8 @@ slots says which source comes next: slot i stands for the fractional part of i
 times the golden ratio, placed on the line on which every source has a stretch
 as long as its target. These points fill the line evenly, so any run of slots
 holds all sources in nearly their shares. A source's slots take its blocks in
-turn, and the last one stops at the target.
+turn, and the last one stops at the target. Sources that the points gave too few
+slots get the missing ones at the end.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ BLOCK_WORDS = 128
 GOLDEN = (math.sqrt(5) - 1) / 2
 #: The line of targets is also cut into cells, so that slots find sources by an equality join.
 CELLS = 1024
-#: More slots than the targets fill, so that every source gets enough.
+#: More slots than the targets fill, so that few sources lack any.
 SPARE = 1.02
 
 
@@ -64,9 +65,14 @@ def _running(rows: DataFrame, groups: int, value: str, order: list, key) -> Data
     return rows.withColumn("own", own - F.col(value)).join(ahead, ["part", "group"]).withColumn("before", F.col("own") + F.col("ahead")).drop("group", "own", "ahead")
 
 
-def schedule(targets: DataFrame, n_slots: int) -> DataFrame:
-    """The source of each slot and the block it takes: slot, part, block."""
-    targets = targets.withColumn("total", F.max("line_end").over(Window.partitionBy()))
+def schedule(targets: DataFrame, n_slots: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The source of each slot and the block it takes: slot, part, block.
+
+    Every source gets a slot for each block up to its target. Those that the
+    first ``n_slots`` slots lack follow them, one of each source in turn.
+    """
+    every = Window.partitionBy()
+    targets = targets.withColumn("total", F.max("line_end").over(every)).withColumn("parts", F.max("part").over(every) + 1)
     cell = F.explode(F.sequence(F.floor(F.col("line_start") / F.col("total") * CELLS), F.floor(F.col("line_end") / F.col("total") * CELLS)))
     stretches = targets.where("target > 0").select("part", "line_start", "line_end", "total", cell.alias("cell"))
     point = (F.col("id") + 0.5) * GOLDEN % 1
@@ -74,7 +80,13 @@ def schedule(targets: DataFrame, n_slots: int) -> DataFrame:
     at = F.col("point") * F.col("total")
     placed = slots.join(stretches, "cell").where((at >= F.col("line_start")) & (at < F.col("line_end"))).select("slot", "part", F.lit(1).alias("one"))
     groups = math.isqrt(n_slots) + 1
-    return _running(placed, groups, "one", ["slot"], F.floor(F.col("slot") / groups)).select("slot", "part", F.col("before").alias("block"))
+    given = _running(placed, groups, "one", ["slot"], F.floor(F.col("slot") / groups)).select("slot", "part", F.col("before").alias("block"))
+    counts = placed.groupBy("part").agg(F.count("*").alias("had"))
+    needed = F.ceil(F.round("target") / block_words)
+    short = targets.join(counts, "part", "left").withColumn("had", F.coalesce("had", F.lit(0))).where(F.col("had") < needed)
+    missing = short.select("part", "parts", "had", F.explode(F.sequence("had", needed - 1)).alias("block"))
+    later = n_slots + F.col("part") + (F.col("block") - F.col("had")) * F.col("parts")
+    return given.unionByName(missing.select(later.alias("slot"), "part", "block"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -88,7 +100,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
     targets = source_targets(docs, weights, share, most)
     n_docs, n_words = docs.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    slots = schedule(targets, math.ceil(SPARE * share * n_words / block_words) + 64)
+    slots = schedule(targets, math.ceil(SPARE * share * n_words / block_words) + 64, block_words)
     parts = targets.select("part", F.col("source").alias("name"), "source_size", "target")
     known = docs.join(parts, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("order", F.xxhash64("doc_id"))
     groups = math.isqrt(n_docs) + 1
