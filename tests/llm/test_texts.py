@@ -108,6 +108,18 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.fit_word_scores(spark.createDataFrame([], "doc_id long, text string, toxic int")) == {}
 
 
+def test_different_texts_with_one_opening_all_count(spark):
+    # Made-up texts: "grob" stands for an insult. All begin with the same header.
+    header, rng = "This forum is moderated by volunteers. Please be kind. ", random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, header + " ".join(rng.choices(words, k=60) + ["grob"] * (i % 5 == 0)), int(i % 5 == 0)) for i in range(300)]
+    schema = "doc_id long, text string, toxic int"
+    scores = toxicity.fit_word_scores(spark.createDataFrame(rows, schema))
+    assert scores["grob"] > toxicity.LEAST_SCORE
+    copies = [(1000 + i, text, toxic) for i, text, toxic in rows[:6] * 20]
+    assert toxicity.fit_word_scores(spark.createDataFrame(rows + copies, schema)) == scores
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices("abcdefgh ", k=n)) for n in (3000, 900, 40, 1)] + ["", None]

@@ -85,7 +85,7 @@ def held_out():
 def toxic_words(spark: SparkSession, tables_dir: str) -> dict[str, float]:
     """Word scores fitted on the labelled documents that aren't held out."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    return toxicity.fit_word_scores(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_word_scores(labels, documents(spark, tables_dir).select("doc_id", "text"))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

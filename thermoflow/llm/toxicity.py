@@ -23,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.pieces import Memo
+from thermoflow.llm.simhash import near_duplicates
+from thermoflow.session import scratch_path, write_stage
 
-#: Labelled texts that the word scores are fitted on, at most.
+#: Different labelled texts that the word scores are fitted on, at most.
 MAX_TRAINING_TEXTS = 20_000
 #: Words that keep a score of their own, at most: those most clearly toxic.
 MAX_WORDS = 50_000
@@ -37,20 +39,30 @@ WORD = re.compile(r"[^\W_]+")
 RESULT = "score double, passages array<struct<start: int, end: int, score: double>>"
 
 
-def fit_word_scores(labelled: DataFrame) -> dict[str, float]:
+def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None) -> dict[str, float]:
     """Word scores from texts and their labels: columns doc_id, text, toxic (0 or 1).
 
+    The texts can also come apart, as ``texts`` with doc_id and text. Then only
+    those that the scores are fitted on leave their place.
+
     Beginnings of words are kept with a final ``*``. Rows with a null in text or
-    toxic are left out.
+    toxic are left out. Of near-duplicates with the same label, each word counts once.
     If the labels hold no toxic or no clean text, nothing counts as toxic.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)")
-    chosen = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_TEXTS).distinct()
-    sample = usable.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    # Copies of one toxic text would make all its words look toxic: keep one text of each beginning.
-    sample = sample.groupBy(F.substring("text", 1, 40).alias("beginning")).agg(F.min(F.struct("text", "toxic")).alias("kept")).select("kept.*")
+    label, digest = F.col("toxic").cast("int").alias("toxic"), F.sha2("text", 256)
+    if texts is None:
+        texts, usable = labelled.select("doc_id", "text"), labelled.where("text is not null").select("doc_id", "toxic", digest.alias("digest"))
+    else:
+        usable = texts.where("text is not null").select("doc_id", digest.alias("digest")).join(labelled.select("doc_id", "toxic"), "doc_id")
+    different = usable.where("toxic in (0, 1)").groupBy("digest", label).agg(F.min("doc_id").alias("doc_id"))
+    chosen = different.orderBy(F.xxhash64("doc_id"), "doc_id", "digest", "toxic").limit(MAX_TRAINING_TEXTS)
+    sample = texts.join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest")).dropDuplicates(["digest", "toxic"])
+    sample = sample.select(F.xxhash64("digest").alias("doc_id"), "text", "toxic")
+    sample = write_stage(sample, scratch_path(sample.sparkSession, "labelled"))
+    # Edited copies of one toxic text would make all its words look toxic: each word counts once for all of them.
+    groups = near_duplicates(sample.dropDuplicates(["doc_id"])).select("doc_id", "component_id")
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")
-    words = sample.select("toxic", word).where("word != ''").groupBy("word").agg(
+    words = sample.join(groups, "doc_id").select("component_id", "toxic", word).where("word != ''").distinct().groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
     totals = words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).first()
