@@ -21,6 +21,12 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("") == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+def test_skipped_elements_end_where_they_close():
+    kept = "This text of the page is long enough to be kept as content."
+    for before in ('<svg class="a>b"/>', "<svg />", "<svg><path/></svg>", "<button-group>", "<select-menu></select-menu>", "<form-field>", "<button>No</button>"):
+        assert html_text.main_text(f"<article>{before}<p>{kept}</p></article>") == kept
+
+
 def test_cut_is_a_minimum():
     rng = random.Random(3)
     for _ in range(200):

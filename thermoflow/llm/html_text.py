@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A comment, an element without readable text, a tag, or text.
+#: A comment, an element without readable text, a tag, or text. Of the elements without text, only svg can close itself.
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<skipped>script|style|title|noscript|template|svg|iframe|textarea|select|button|object)\b.*?(?:</(?P=skipped)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z|(?=<))"
+    r"|<svg(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(?P<skipped>script|style|title|noscript|template|svg|iframe|textarea|select|button|object)(?=[\s/>]).*?(?:</(?P=skipped)\s*>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9]*(?:[-.:_][a-z0-9]*)*)(?P<attributes>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z|(?=<))"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
