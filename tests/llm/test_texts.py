@@ -27,6 +27,20 @@ def test_skipped_elements_end_where_they_close():
         assert html_text.main_text(f"<article>{before}<p>{kept}</p></article>") == kept
 
 
+def test_a_name_alone_does_not_lose_the_article():
+    text = [f"Paragraph {i} of the article says something of some length, as the text of an article does." for i in range(8)]
+    body, around = "".join(f"<p>{t}</p>" for t in text), '<div class="sidebar"><p>Read what others like.</p></div><footer>Imprint</footer>'
+    for page in (
+        f'<div class="has-sidebar"><article>{body}</article>{around}</div>',
+        f'<div class="has-sidebar">{body}{around}</div>',
+        f'<article class="post category-social-media">{body}</article>{around}',
+        f'<div class="search-page"><div class="post category-social-media">{body}</div></div>{around}',
+    ):
+        assert html_text.main_text(page) == "\n".join(text)
+    comments = '<div class="comments"><article><p>A comment that is as long as a paragraph of the article, or longer.</p></article></div>'
+    assert html_text.main_text(f"<article>{body}</article>{comments}") == "\n".join(text)
+
+
 def test_cut_is_a_minimum():
     rng = random.Random(3)
     for _ in range(200):

@@ -46,6 +46,8 @@ MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|post|entry|story|main)(
 #: Scores: of a place beside the text or in it, of 100 characters, of links only.
 ASIDE, MAIN, LONG, LINKS, PLAIN = -6.0, 3.0, 1.0, -3.0, -0.1
 NEIGHBOURS, SIBLINGS = 0.3, 0.5
+#: How much text elsewhere, against that inside, makes a name count, and the share that counts if another name speaks for content.
+ELSEWHERE, MIXED = 3.0, 0.3
 
 
 @dataclass
@@ -55,22 +57,31 @@ class Block:
     score: float
 
 
+@dataclass
+class Container:
+    tag: str
+    attributes: str
+    parent: int
+    size: int = 0  # characters in it, without links and elements beside the text
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with their scores."""
     blocks: list[Block] = []
-    stack = [("", 0, 0.0)]  # tag, number and place score of open containers
+    containers = [Container("", "", 0)]
+    stack = [0]  # numbers of open containers
     pieces: list[str] = []
-    linked = opened = 0
+    linked = 0
     in_link = False
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            _, parent, place = stack[-1]
             size = len(text)
-            score = place + PLAIN + LONG * min(size, 200) / 100 + LINKS * min(1.0, linked / size)
-            blocks.append(Block(text, parent, score))
+            score = PLAIN + LONG * min(size, 200) / 100 + LINKS * min(1.0, linked / size)
+            blocks.append(Block(text, stack[-1], score))
+            containers[stack[-1]].size += max(0, size - linked)
         pieces.clear()
         linked = 0
 
@@ -90,25 +101,47 @@ def read_blocks(page: str) -> list[Block]:
             if tag not in CONTAINERS:
                 continue
             if not part["close"]:
-                opened += 1
-                stack.append((tag, opened, _place(tag, part["attributes"], stack[-1][2])))
-            elif any(tag == name for name, *_ in stack):
-                while stack.pop()[0] != tag:
+                containers.append(Container(tag, part["attributes"], stack[-1]))
+                stack.append(len(containers) - 1)
+            elif any(tag == containers[i].tag for i in stack):
+                while containers[stack.pop()].tag != tag:
                     pass
     close_block()
+    places = _places(containers)
+    for block in blocks:
+        block.score += places[block.parent]
     return blocks
 
 
-def _place(tag: str, attributes: str, outer: float) -> float:
-    """The score of a container. What is beside the text stays so inside."""
-    if outer < 0 or tag in ASIDE_TAGS:
-        return ASIDE
-    names = " ".join(filter(None, (n for found in NAMES.findall(attributes) for n in found))) if attributes else ""
-    if tag not in ("html", "body") and ASIDE_NAMES.search(names):
-        return ASIDE
-    if tag == "header" or HEADER_NAMES.search(names):  # of the page, or of the article
-        return outer or ASIDE
-    return MAIN if tag in MAIN_TAGS or MAIN_NAMES.search(names) else outer
+def _places(containers: list[Container]) -> list[float]:
+    """The score of each container.
+
+    What is in an element beside the text stays so. A name only hints at that: it
+    counts in full if a good part of the page's text is elsewhere, and hardly if
+    the container holds nearly all of it. An article or main element in it, or
+    another name that speaks for content, weighs against it.
+    """
+    for c in reversed(containers[1:]):  # a container follows the one that it is in
+        containers[c.parent].size += c.size * (c.tag not in ASIDE_TAGS)
+    beside, main = [0.0], [0.0]  # what speaks against and for each container
+    for c in containers[1:]:
+        against, gain = beside[c.parent], main[c.parent]
+        names = " ".join(filter(None, (n for found in NAMES.findall(c.attributes) for n in found))) if c.attributes else ""
+        named = c.tag not in ("html", "body") and bool(ASIDE_NAMES.search(names))
+        stays = against <= ASIDE and not gain and c.tag not in MAIN_TAGS
+        if stays or c.tag in ASIDE_TAGS or (c.tag == "header" and not gain):  # a header of the page, not of the article
+            against, gain = ASIDE, 0.0
+        elif named or not gain and HEADER_NAMES.search(names):
+            doubt = min(1.0, ELSEWHERE * max(0, containers[0].size - c.size) / max(1, c.size))
+            content = c.tag in MAIN_TAGS or any(MAIN_NAMES.search(n) and not ASIDE_NAMES.search(n) for n in names.split())
+            if content:
+                gain, doubt = MAIN, doubt * MIXED
+            against, gain = against + doubt * (ASIDE - against), gain * (1 - doubt)
+        elif c.tag in MAIN_TAGS or MAIN_NAMES.search(names):
+            gain = MAIN
+        beside.append(against)
+        main.append(gain)
+    return [a + m for a, m in zip(beside, main)]
 
 
 def content_side(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
