@@ -39,6 +39,18 @@ def test_first_write_wins_and_rerun_adds_nothing(spark):
     assert marts[("month", "2025-04-01")] == (27.0 + 29.0 + 25.0) / 3
 
 
+def test_late_responses_of_a_judged_poll_are_loaded(spark):
+    wh = empty_warehouse(spark)
+    rows = golden_rows()
+    hourly.load_raw(wh, frame(spark, rows[:1]))
+    assert wh.read("raw").count() == 3
+    for _ in range(2):  # the second time, nothing is new
+        hourly.load_raw(wh, frame(spark, rows[:3]))
+        assert wh.read("raw").count() == 7
+        out = sorted((o.poll_id, o.status, o.new_rows, o.known_rows) for o in wh.read("poll_outcomes").collect())
+        assert out == [(1, "loaded", 3, 0), (1, "loaded", 4, 3)]
+
+
 def test_new_key_twice_in_a_poll_fails_it(spark):
     wh = empty_warehouse(spark)
     body = {"hourly": {"time": ["2025-11-02T01:00", "2025-11-02T01:00"], "temperature_2m": [1.0, 2.0]}}

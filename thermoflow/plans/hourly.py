@@ -20,7 +20,7 @@ from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
 from thermoflow.sources import feeds
 
-WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "quarantine", "mart_log")
+WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads", "quarantine", "mart_log")
 
 
 class KeyViolation(RuntimeError):
@@ -68,13 +68,18 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
 
     The rows are staged to a written table first, so the append cannot
     change what was planned, and the key check runs on the staged rows. Polls
-    that an earlier load has judged are left out, so a rerun changes nothing;
-    outcomes are written last, so a run that stopped before judges them again.
+    are left out if earlier loads have judged all their payloads, so a rerun
+    changes nothing. A poll with payloads that landed since is judged again as a
+    whole and gets a further outcome. Outcomes and then the judged payloads are
+    written last, so a run that stopped before judges them again.
     Returns the staged rows (six columns); nothing is written when empty.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
-    judged = wh.read("poll_outcomes").select("poll_id").distinct()
-    added, outcomes, rejected = plan_raw_load(wh, payloads.join(judged, "poll_id", "left_anti"), order)
+    unjudged = payloads.select("payload_id", "poll_id").join(wh.read("judged_payloads"), "payload_id", "left_anti")
+    unjudged = write_stage(unjudged, scratch_path(wh.spark, "unjudged-stage"))
+    polls_due = unjudged.select(F.col("poll_id").alias("due")).distinct()
+    due = payloads.join(polls_due, F.col("poll_id").eqNullSafe(F.col("due")), "left_semi")
+    added, outcomes, rejected = plan_raw_load(wh, due, order)
     outcomes = write_stage(outcomes.withColumn("run_at", F.localtimestamp()), scratch_path(wh.spark, "outcome-stage"))
     staged = write_stage(
         added.select(*schemas.OBS_COLUMNS), scratch_path(wh.spark, "raw-stage")
@@ -86,6 +91,7 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
         kept = wh.read("quarantine").select("payload_id")
         wh.append("quarantine", write_stage(rejected.join(kept, "payload_id", "left_anti"), scratch_path(wh.spark, "reject-stage")))
         wh.append("poll_outcomes", outcomes)
+        wh.append("judged_payloads", unjudged.select("payload_id").distinct())
     return staged
 
 

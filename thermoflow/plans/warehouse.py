@@ -53,6 +53,8 @@ POLL_OUTCOMES = StructType(
     ]
 )
 
+JUDGED_PAYLOADS = StructType([StructField("payload_id", LongType())])
+
 QUARANTINE = StructType(
     [
         StructField("payload_id", LongType()),
@@ -73,6 +75,7 @@ TABLES = {
     "fact": schemas.OBSERVATIONS,
     "dim_area": schemas.AREA_KEYS,
     "poll_outcomes": POLL_OUTCOMES,
+    "judged_payloads": JUDGED_PAYLOADS,
     "quarantine": QUARANTINE,
     "people": schemas.PEOPLE,
     "mart_log": MART_LOG,
