@@ -51,8 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the byte where each token begins."""
-    tokens = byte_bpe.encode(F.col("text"), vocabulary("byte_bpe_multi_50k.tiktoken"))
-    return docs.select("doc_id", "lang", "source", tokens.alias("tokens")).select("doc_id", "lang", "source", "tokens.*")
+    return byte_bpe.encode_rows(docs.select("doc_id", "lang", "source", "text"), vocabulary("byte_bpe_multi_50k.tiktoken"))
 
 
 STAGES = [

@@ -34,6 +34,29 @@ def test_byte_bpe_matches_the_library_and_decodes():
         assert bpe.decode(ids[2:5], offsets[2:5]) == b"".join(bpe.tokens[i] for i in ids[2:5])
 
 
+def test_every_character_is_cut_as_the_library_does():
+    bpe = byte_bpe.ByteBpe(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe.rank, special_tokens={})
+    # Letters, numbers and spaces that newer Unicode versions added count as such.
+    texts = [f"a{chr(c)}b {chr(c)}1{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(texts), 50_000):
+        some = texts[at : at + 50_000]
+        assert [ids.tolist() for ids, _ in bpe.encode(some)] == library.encode_ordinary_batch(some, num_threads=2)
+
+
+def test_round_trip_and_rows_keep_their_columns(spark):
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    texts = [None, "", "a b", "a b", "é" * 3000]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
+    found = byte_bpe.round_trip(docs, ranks, "n long, decoded binary", lambda ids, decoded: (len(ids), decoded)).collect()
+    assert [bytes(r.decoded).decode() for r in sorted(found)] == [t or "" for t in texts]
+    rows = byte_bpe.encode_rows(docs, ranks)
+    column = docs.select(byte_bpe.encode(F.col("text"), ranks).alias("t")).select("t.*")
+    assert rows.columns == ["doc_id", "ids", "offsets"]
+    assert rows.select("ids", "offsets").collect() == column.collect()
+    assert byte_bpe.encode_rows(docs.limit(0), ranks).count() == 0
+
+
 def test_pieces_are_found_across_blocks(monkeypatch):
     codes = np.array(list(map(ord, "it's  we'll 12 'tis!'s\n\n x")), np.uint32)
     whole = byte_bpe.piece_starts(codes).tolist()

@@ -19,24 +19,24 @@ import bisect
 import functools
 import heapq
 import itertools
-import unicodedata
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import tiktoken
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.pieces import Pieces, runs
+from thermoflow.llm.held import held
+from thermoflow.llm.pieces import Pieces, runs, text_runs
 
 LETTER, STMD, E, RV, EL, NUMBER, OTHER, QUOTE, SPACE, BLANK = range(10)
 OPEN, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AT_SPACE, AT_BLANK, AT_QUOTE, WANTS_E, WANTS_L = range(9)
-#: Code points with the property White_Space, without U+0020.
-BLANKS = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CUT_HERE, CUT_BEFORE_LAST = 1, 2
 BLOCK = 1 << 20
 NONE = 2**31 - 1
-CACHED_PIECES = 300_000
+CACHED_BYTES = 80 << 20
 
 
 def _step(state: int, kind: int) -> tuple[int, int]:
@@ -63,13 +63,18 @@ def _step(state: int, kind: int) -> tuple[int, int]:
 
 @functools.cache
 def _kinds() -> np.ndarray:
-    """The class of every code point."""
+    """The class of every code point, by the Unicode version of the tokenizer library.
+
+    Python's own version is older and doesn't know the newest letters. A tokenizer
+    whose pattern matches one class drops all else from a text of all code points.
+    """
     kinds = np.full(0x110000, OTHER, np.uint8)
-    for c in range(0x110000):
-        major = unicodedata.category(chr(c))[0]
-        if major in "LN":
-            kinds[c] = LETTER if major == "L" else NUMBER
-    kinds[BLANKS] = BLANK
+    every = np.delete(np.arange(0x110000, dtype=np.uint32), np.s_[0xD800:0xE000]).tobytes().decode("utf-32-le")
+    single = {bytes([i]): i for i in range(256)}
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", BLANK)):
+        finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        found = bytes(finder.encode_ordinary(every)).decode()
+        kinds[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = kind
     for text, kind in (("stmd", STMD), ("e", E), ("rv", RV), ("l", EL), ("'", QUOTE), (" ", SPACE)):
         kinds[[ord(c) for c in text]] = kind
     return kinds
@@ -146,7 +151,7 @@ class ByteBpe:
         pairs = sorted((a * len(self.tokens) + b, r) for a, b, r in splits if a is not None and b is not None)
         self.pairs = np.array([*(p for p, _ in pairs), 1 << 62])
         self.pair_ranks = np.array([*(r for _, r in pairs), NONE], np.int32)
-        self.pieces = Pieces(lambda new: [np.array(i, np.int32).tobytes() for i in self.merge(new)], CACHED_PIECES)
+        self.pieces = Pieces(lambda new: [np.array(i, np.int32).tobytes() for i in self.merge(new)], CACHED_BYTES)
 
     def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """The ids of each piece: join the pair of lowest rank, leftmost first."""
@@ -252,32 +257,82 @@ class ByteBpe:
         return b"".join(out)
 
 
-@functools.lru_cache(2)
-def _bpe(ranks: bytes) -> ByteBpe:
-    return ByteBpe(ranks)
-
-
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*parts, np.empty(0, np.int32)]).astype(np.int32)))
 
 
+def ranks_of(definition: bytes) -> bytes:
+    """The rank lines of a byte-level BPE vocabulary in the tokenizers library's format.
+
+    There a byte is written as one printable character: itself if it is a
+    printable Latin-1 character but a space, else the next one from U+0100 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(plain))
+    byte = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    vocabulary = json.loads(definition)
+    special = {t["content"] for t in vocabulary["added_tokens"]}
+    return b"\n".join(
+        base64.b64encode(bytes(byte[c] for c in token)) + b" %d" % rank
+        for token, rank in vocabulary["model"]["vocab"].items()
+        if token not in special
+    )
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Encode a text column: a struct of ``ids`` and ``offsets``, both arrays.
 
     ``ranks`` holds the vocabulary file. Special tokens are neither added nor
-    recognised. A null or empty text has no tokens: two empty arrays.
+    recognised. A null or empty text has no tokens: two empty arrays. For tables
+    of long texts, ``encode_rows`` needs less memory.
     """
 
     @F.arrow_udf("ids array<int>, offsets array<int>")
     def byte_bpe_encode(texts: pa.Array) -> pa.Array:
-        bpe = _bpe(ranks)
-        done = list(bpe.encode([t.as_py() or "" for t in texts]))
+        done = list(held(ByteBpe, ranks).encode([t.as_py() or "" for t in texts]))
         return pa.StructArray.from_arrays([_lists([d[i] for d in done]) for i in (0, 1)], ["ids", "offsets"])
 
     return byte_bpe_encode(text)
 
 
+def encode_rows(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``docs`` with ``ids`` and ``offsets`` in place of ``text``.
+
+    The same as ``encode``, but a worker hands on a few million characters at a
+    time. Columns of ``docs`` that are called ids or offsets are replaced.
+    """
+    kept = [c for c in docs.columns if c not in ("text", "ids", "offsets")]
+
+    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_runs(batches):
+            done = list(held(ByteBpe, ranks).encode(texts))
+            yield pa.RecordBatch.from_arrays(
+                [*map(rows.column, kept), *(_lists([d[i] for d in done]) for i in (0, 1))], [*kept, "ids", "offsets"]
+            )
+
+    schema = docs.select(*kept, F.array(F.lit(0)).alias("ids"), F.array(F.lit(0)).alias("offsets")).schema
+    return docs.select(*kept, "text").mapInArrow(encode_runs, schema)
+
+
+def round_trip(docs: DataFrame, ranks: bytes, columns: str, function: Callable[[np.ndarray, bytes], tuple]) -> DataFrame:
+    """Encode and decode the texts of ``docs`` (doc_id, text), and keep what ``function`` makes of it.
+
+    ``function`` gets a text's ids and the bytes that they stand for, and returns
+    the values of ``columns``, declared as in a schema. Neither ids nor bytes
+    leave the worker. A null text is an empty one.
+    """
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_runs(batches):
+            bpe = held(ByteBpe, ranks)
+            found = [function(ids, bpe.decode(ids, offsets)) for ids, offsets in bpe.encode(texts)]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, zip(*found))], names)
+
+    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {columns}")
+
+
 def decode(ids: Column, offsets: Column, ranks: bytes) -> Column:
     """The bytes that ``encode`` was given, from its two arrays.
 
@@ -287,7 +342,7 @@ def decode(ids: Column, offsets: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def byte_bpe_decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        bpe = _bpe(ranks)
+        bpe = held(ByteBpe, ranks)
         return pa.array(
             [None if i.values is None else bpe.decode(i.values.to_numpy(), o.values.to_numpy()) for i, o in zip(ids, offsets)],
             pa.binary(),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import byte_bpe, fingerprints, html_text, mixing, private_data, simhash, token_counts, token_store, toxicity, vector_search
+from thermoflow.llm import alignment, byte_bpe, fingerprints, html_text, mixing, private_data, simhash, token_counts, token_store, toxicity, vector_search
 from thermoflow.llm.files import vocabulary
+from thermoflow.llm.pieces import spelled
 from thermoflow.session import scratch_path, write_stage
 
 #: Context length of the model that the corpus is prepared for.
@@ -23,15 +27,12 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Digests of the ids and of the decoded bytes let two runs, or two
     implementations, be compared without storing either.
     """
+
+    def digests(ids: np.ndarray, decoded: bytes) -> tuple[int, str, str]:
+        return len(ids), sha256(spelled(ids, 1 << 16)).hexdigest(), sha256(decoded).hexdigest()
+
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = documents(spark, tables_dir).select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("tokens"))
-    decoded = byte_bpe.decode(F.col("tokens.ids"), F.col("tokens.offsets"), ranks)
-    return encoded.select("doc_id", "tokens.ids", decoded.alias("decoded")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.round_trip(documents(spark, tables_dir), ranks, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
 
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,3 +140,10 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
     found = pages.select("page_id", "url", html_text.extract_text(F.col("html")).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    ranks = byte_bpe.ranks_of(vocabulary("byte_bpe_50k.json"))
+    found = alignment.align(documents(spark, tables_dir), ranks, vocabulary("piece_bpe_32k.model"))
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters whose pieces are numbered together.
 RUN = 1 << 22
+#: What a result takes in memory beside its own bytes and those of its piece.
+ENTRY_BYTES = 200
 
 
 def runs(texts: list[str]) -> Iterator[list[str]]:
@@ -24,15 +28,33 @@ def runs(texts: list[str]) -> Iterator[list[str]]:
         yield some
 
 
+def text_runs(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut batches into runs of rows; each comes with its texts, null as empty.
+
+    What a run is turned into can be handed on before the next one is worked on,
+    so memory follows the run, or the longest text, and not the batch.
+    """
+    for batch in batches:
+        texts, at = batch.column(column), 0
+        sizes = np.cumsum(np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
+        while at < batch.num_rows:
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + RUN, "right")))
+            some = batch.slice(at, end - at)
+            yield some, [t or "" for t in some.column(column).to_pylist()]
+            at = end
+
+
 class Pieces:
     """Results by piece. ``function`` gets new pieces and returns their results.
 
-    Once ``limit`` results are held, all are dropped before the next run. That
-    bounds the memory of a long-lived Python worker and changes no result.
+    Once the results held take about ``limit`` bytes, all are dropped before the
+    next run. That bounds the memory of a long-lived Python worker and changes no
+    result.
     """
 
     def __init__(self, function: Callable[[list[bytes]], list], limit: int):
-        self.function, self.limit, self.known = function, limit, {}
+        self.function, self.limit, self.known, self.size = function, limit, {}, 0
 
     def look_up(self, texts: list[bytes], starts: list[np.ndarray]) -> tuple[list, np.ndarray, np.ndarray]:
         """Cut each text at its own starts, of which the first must be 0.
@@ -45,11 +67,15 @@ class Pieces:
         found = pa.Array.from_buffers(
             pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(texts))]
         ).dictionary_encode()
-        if len(self.known) > self.limit:
+        if self.size > self.limit:
             self.known.clear()
+            self.size = 0
         distinct = found.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.known]
-        self.known.update(zip(new, self.function(new)))
+        results = self.function(new)
+        self.known.update(zip(new, results))
+        self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        self.size += sum(len(r) for r in results if isinstance(r, bytes))
         return [self.known[p] for p in distinct], found.indices.to_numpy(), np.cumsum([len(s) for s in starts])
 
     def join(self, texts: list[bytes], starts: list[np.ndarray]) -> list[np.ndarray]:
@@ -76,3 +102,20 @@ class Memo(dict):
             self.clear()
         value = self[key] = self.function(key)
         return value
+
+
+@functools.lru_cache(4)
+def _spellings(size: int, marks: str) -> pa.Array:
+    return pa.array([f"{i}{mark}" for mark in marks for i in range(size)], pa.large_string())
+
+
+def spelled(ids: np.ndarray, size: int, marks: str = ",", mark: np.ndarray | int = 0) -> bytes:
+    """Decimal ids below ``size``, each followed by its mark, the last by none.
+
+    ``mark`` says which of ``marks`` that is, for each id or for all.
+    """
+    if not len(ids):
+        return b""
+    text = _spellings(size, marks).take(pa.array(ids + size * np.asarray(mark, np.int64)))
+    end = int(np.frombuffer(text.buffers()[1], np.int64)[text.offset + len(text)])
+    return text.buffers()[2].slice(0, end - 1).to_pybytes()

@@ -14,17 +14,16 @@ don't depend on what came before: the maps of chunks compose by adding counts.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from thermoflow.llm.held import held
 from thermoflow.llm.pieces import Pieces, runs
 
-CACHED_CHUNKS = 600_000
+CACHED_BYTES = 140 << 20
 CACHED_STATES = 100_000
 GAP = "▁"
 
@@ -129,7 +128,7 @@ class TokenCounter:
         transducer = CountTransducer({own.id_to_piece(i): -own.get_score(i) for i in plain})
         #: Whether a line break is always a token of its own, and so a place to cut.
         self.lines = not any("\n" in t and len(t) > 1 for t in transducer.order)
-        self.chunks = Pieces(lambda new: [transducer.count(c.decode().replace(" ", GAP)) for c in new], CACHED_CHUNKS)
+        self.chunks = Pieces(lambda new: [transducer.count(c.decode().replace(" ", GAP)) for c in new], CACHED_BYTES)
 
     def count(self, texts: list[str]) -> list[int]:
         out = []
@@ -149,11 +148,6 @@ class TokenCounter:
         return out
 
 
-@functools.lru_cache(2)
-def _counter(model: bytes) -> TokenCounter:
-    return TokenCounter(model)
-
-
 def token_count(text: Column, model: bytes) -> Column:
     """How many tokens each text has, without special tokens.
 
@@ -164,6 +158,6 @@ def token_count(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(_counter(model).count([t.as_py() or "" for t in texts]), pa.int64())
+        return pa.array(held(TokenCounter, model).count([t.as_py() or "" for t in texts]), pa.int64())
 
     return count_tokens(text)

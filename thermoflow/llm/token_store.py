@@ -15,7 +15,6 @@ no bitmap and no counts.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import zlib
@@ -29,9 +28,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thermoflow.llm.held import held
 from thermoflow.llm.pieces import Pieces, runs
 
-CACHED_WORDS = 800_000
+CACHED_BYTES = 180 << 20
 SEGMENT_IDS = 1 << 20
 SEGMENTS = (
     "partition int, segment int, ids_before long, n_ids long, "
@@ -113,7 +113,7 @@ class WordTokenizer:
             others = iter(own.encode_batch_fast([t for t, p in zip(texts, plain) if not p], add_special_tokens=False))
             return [array("i", next(of_letters if p else others).ids).tobytes() for p in plain]
 
-        self.words = Pieces(encode, CACHED_WORDS)
+        self.words = Pieces(encode, CACHED_BYTES)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         for some in runs(texts):
@@ -131,11 +131,6 @@ class WordTokenizer:
             yield from self.words.join(data, starts)
 
 
-@functools.lru_cache(2)
-def _tokenizer(definition: bytes) -> WordTokenizer:
-    return WordTokenizer(definition)
-
-
 def write_tokens(docs: DataFrame, path: str, definition: bytes, end_id: int, segment_ids: int = SEGMENT_IDS) -> None:
     """Tokenize ``docs`` (doc_id, text) and write a token store at ``path``.
 
@@ -146,7 +141,7 @@ def write_tokens(docs: DataFrame, path: str, definition: bytes, end_id: int, seg
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number, before = _tokenizer(definition), TaskContext.get().partitionId(), 0, 0
+        tokenizer, part, number, before = held(WordTokenizer, definition), TaskContext.get().partitionId(), 0, 0
         doc_ids, parts, size = [], [], 0
 
         def close() -> pa.RecordBatch:

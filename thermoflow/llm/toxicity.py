@@ -14,7 +14,6 @@ text's score is the chance that a clean text of its length stays below.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 
@@ -22,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.llm.held import held
 from thermoflow.llm.pieces import Memo
 from thermoflow.llm.simhash import near_duplicates
 from thermoflow.session import scratch_path, write_stage
@@ -117,7 +117,7 @@ def best_passages(scores: list[float]) -> list[tuple[int, int, float]]:
 
 class ToxicityScorer:
     def __init__(self, words: dict[str, float]):
-        self.known = Memo(lambda w: max([words.get(w, 0.0), *(words.get(w[:n] + "*", 0.0) for n in PREFIX_LENGTHS if len(w) >= n)]), 500_000)
+        self.known = Memo(lambda w: max([words.get(w, 0.0), *(words.get(w[:n] + "*", 0.0) for n in PREFIX_LENGTHS if len(w) >= n)]), 200_000)
 
     def score(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The text's score, and its significant passages in code points."""
@@ -138,21 +138,14 @@ class ToxicityScorer:
         return math.exp(-math.exp(min(-evidence, 700.0))), spans
 
 
-@functools.lru_cache(2)
-def _scorer(words: tuple[tuple[str, float], ...]) -> ToxicityScorer:
-    return ToxicityScorer(dict(words))
-
-
 def toxicity(text: Column, word_scores: dict[str, float]) -> Column:
     """A struct of ``score`` (0 to 1) and the significant ``passages``.
 
     Texts without a toxic word, null and empty ones included, score 0.
     """
-    words = tuple(word_scores.items())
-
     @F.arrow_udf(RESULT)
     def score_toxicity(texts: pa.Array) -> pa.Array:
-        found = [_scorer(words).score(t.as_py() or "") for t in texts]
+        found = [held(ToxicityScorer, word_scores).score(t.as_py() or "") for t in texts]
         passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
         passages = [[dict(zip(("start", "end", "score"), p)) for p in spans] for _, spans in found]
         return pa.StructArray.from_arrays(
