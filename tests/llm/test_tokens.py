@@ -38,10 +38,10 @@ def test_every_character_is_cut_as_the_library_does():
     bpe = byte_bpe.ByteBpe(vocabulary("byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=bpe.rank, special_tokens={})
     # Letters, numbers and spaces that newer Unicode versions added count as such.
-    texts = [f"a{chr(c)}b {chr(c)}1{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    for at in range(0, len(texts), 50_000):
-        some = texts[at : at + 50_000]
-        assert [ids.tolist() for ids, _ in bpe.encode(some)] == library.encode_ordinary_batch(some, num_threads=2)
+    parts = [f"a{chr(c)}b {chr(c)}1{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(parts[at : at + 2000]) for at in range(0, len(parts), 2000)]
+    for text, (ids, _) in zip(texts, bpe.encode(texts), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
 
 
 def test_round_trip_and_rows_keep_their_columns(spark):

@@ -280,6 +280,11 @@ def ranks_of(definition: bytes) -> bytes:
     )
 
 
+def special_tokens(definition: bytes) -> dict[str, int]:
+    """The special tokens of a vocabulary in the tokenizers library's format."""
+    return {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Encode a text column: a struct of ``ids`` and ``offsets``, both arrays.
 

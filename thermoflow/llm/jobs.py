@@ -8,13 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoflow.llm import alignment, byte_bpe, fingerprints, html_text, mixing, private_data, simhash, token_counts, token_store, toxicity, vector_search
+from thermoflow.llm import alignment, byte_bpe, fingerprints, html_text, mixing, packing, private_data, simhash, token_counts, token_store, toxicity, vector_search
 from thermoflow.llm.files import vocabulary
 from thermoflow.llm.pieces import spelled
 from thermoflow.session import scratch_path, write_stage
 
 #: Context length of the model that the corpus is prepared for.
 MAX_TOKENS = 4096
+#: Length of the training sequences that documents are packed into.
+SEQUENCE_TOKENS = 1024
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,3 +149,10 @@ def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = byte_bpe.ranks_of(vocabulary("byte_bpe_50k.json"))
     found = alignment.align(documents(spark, tables_dir), ranks, vocabulary("piece_bpe_32k.model"))
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of one length."""
+    definition = vocabulary("byte_bpe_50k.json")
+    ranks, special = byte_bpe.ranks_of(definition), byte_bpe.special_tokens(definition)
+    return packing.pack_documents(documents(spark, tables_dir), ranks, special, end_id=2, size=SEQUENCE_TOKENS, with_ids=False)
