@@ -8,11 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.payload_rows import OM, OM_1, POLL1_AT, frame, golden_rows, payload
+from tests.payload_rows import OM, OM_1, POLL1_AT, POLL2_AT, frame, golden_rows, payload
 from thermoflow import schemas
-from thermoflow.operators import polls
+from thermoflow.operators import marts, polls
 from thermoflow.plans import hourly
-from thermoflow.plans.warehouse import Warehouse
+from thermoflow.plans.warehouse import TABLES, Warehouse
 from thermoflow.session import scratch_path
 from thermoflow.streaming import ingest
 
@@ -165,3 +165,66 @@ def test_rerun_does_not_revive_a_failed_poll(spark):
     assert list(map(len, before)) == [1, 3, 1]
     hourly.load_raw(wh, df)
     assert state() == before
+
+
+def _stop_after(monkeypatch, writes):
+    """Let a warehouse append ``writes`` times, then fail."""
+    append, left = Warehouse.append, [writes]
+
+    def stopping(self, name, df):
+        if not left[0]:
+            raise InterruptedError(name)
+        left[0] -= 1
+        append(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "append", stopping)
+
+
+def test_a_stopped_load_is_finished_as_planned(spark, monkeypatch):
+    """The first poll fails on a repeated new key, which the second one then stores."""
+    hours = ["2025-11-02T01:00", "2025-11-02T01:00", "2025-11-02T02:00"]
+    failed = {"hourly": {"time": hours, "temperature_2m": [1.0, 2.0, 3.0]}}
+    loaded = {"hourly": {"time": hours[:1], "temperature_2m": [4.0]}}
+    later, wh = POLL1_AT + dt.timedelta(hours=1), empty_warehouse(spark)
+    df = frame(spark, [payload(1, 1, OM, failed, POLL1_AT), payload(2, 2, OM, loaded, later)])
+    with monkeypatch.context() as patch:
+        _stop_after(patch, 2)  # the record and the raw table are written, the outcomes aren't
+        with pytest.raises(InterruptedError):
+            hourly.load_raw(wh, df)
+    assert [r.temperature for r in hourly.load_raw(wh, df).collect()] == [4.0]
+    assert wh.read("raw").count() == 1
+    assert sorted((o.poll_id, o.status) for o in wh.read("poll_outcomes").collect()) == [(1, "failed"), (2, "loaded")]
+
+
+def test_a_load_may_stop_after_any_write(spark, monkeypatch):
+    at = POLL1_AT
+    made_up = {
+        "raw": [("k1", at, 1.0, "a", OM, at), ("k2", at, None, "a", OM, at)],
+        "quarantine": [(1, 1, "a", OM, at, at, "not_json", "x")],
+        "poll_outcomes": [(1, at, "failed", "not_json", None, None, at), (2, at, "loaded", None, 2, 0, at)],
+        "judged_payloads": [(1,), (2,)],
+    }
+    for writes in range(6):
+        wh = empty_warehouse(spark)
+        with monkeypatch.context() as patch:
+            _stop_after(patch, writes)
+            with pytest.raises(InterruptedError):
+                hourly.record_load(wh, {n: spark.createDataFrame(rows, TABLES[n]) for n, rows in made_up.items()})
+                hourly.finish_loads(wh, resumed=False)
+        assert len(hourly.finish_loads(wh)) == (writes > 0)  # without a complete record, nothing was loaded
+        for name, rows in made_up.items():
+            assert sorted(map(tuple, wh.read(name).collect()), key=str) == (rows if writes else [])
+
+
+def test_marts_add_late_rows_without_reading_history(spark, monkeypatch):
+    wh = empty_warehouse(spark)
+    rows = golden_rows()
+    hourly.hourly_load(wh, frame(spark, rows[:3]))
+    late = {"hourly": {"time": ["2025-03-30T01:00", "2025-03-30T02:00"], "temperature_2m": [10.0, None]}}
+    hourly.load_raw(wh, frame(spark, [*rows, payload(8, 8, OM, late, POLL2_AT)]))
+    raw = wh.read("raw")
+    monkeypatch.setattr(wh, "read", lambda name, read=wh.read: read(name) if name != "raw" else pytest.fail("read all history"))
+    hourly.add_loads_to_marts(wh)
+    found = {(r.grain, r.period_start, r.area): r.avg_temperature for r in wh.current_marts().collect()}
+    expected = {(r.grain, r.period_start, r.area): r.avg_temperature for r in marts.mart_grains(raw).collect()}
+    assert found == pytest.approx(expected)

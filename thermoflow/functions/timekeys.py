@@ -6,6 +6,8 @@ code generation and never depend on the session time zone.
 
 from __future__ import annotations
 
+import zoneinfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def wall_clock(text: Column) -> Column:
     return F.when(text.rlike(WALL_CLOCK_PATTERN), bare.try_cast("timestamp_ntz"))
 
 
+def to_utc(text: Column, clock: Column, zone: Column) -> Column:
+    """The UTC time of a wall clock, given the text it was read from and its zone's name.
+
+    A zone suffix in the text (``Z`` or an offset) wins over the name. A name that is
+    null or no IANA zone means UTC. Of a local time that a clock change repeats, the
+    earlier instant counts; one that it skips is read with the offset before the change.
+    The session time zone plays no part.
+    """
+    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
+    hours, minutes = F.substring(text, -5, 2).try_cast("int"), F.substring(text, -2, 2).try_cast("int")
+    shifted = clock - F.make_dt_interval(F.lit(0), sign * hours, sign * minutes)
+    # Names are few, so they go into the plan. Unknown ones would stop the conversion.
+    known = F.when(zone.isin(*sorted(zoneinfo.available_timezones())), zone).otherwise("UTC")
+    local = F.convert_timezone(known, F.lit("UTC"), clock)
+    return F.when(text.endswith("Z"), clock).when(text.rlike(ZONE_SUFFIX), shifted).otherwise(local)
+
+
 def key_time_text(ts: Column) -> Column:
     """Render a TIMESTAMP_NTZ as ``YYYY-MM-DD HH:MM:SS``.
 

@@ -157,9 +157,11 @@ def poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_data_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the marts over the stored readings, load all payloads, and add what they bring."""
     wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
+    hourly.add_loads_to_marts(wh)
     hourly.load_raw(wh, _payloads(spark, tables_dir))
-    wh.publish_marts(marts.mart_grains(wh.read("raw")))
+    hourly.add_loads_to_marts(wh)
     return wh.current_marts()
 
 
@@ -221,7 +223,7 @@ def people_batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
-    wh.publish_marts(marts.mart_grains(wh.read("raw")))
+    wh.publish_marts(marts.mart_state(wh.read("raw")))
     return wh.current_marts()
 
 
@@ -261,12 +263,12 @@ def refresh_marts_range(
     """
     wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
     raw = wh.read("raw")
-    wh.publish_marts(marts.mart_grains(raw))
+    wh.publish_marts(marts.mart_state(raw))
     start = start or _first_week(raw)[0].date()
     end = end or start + dt.timedelta(days=6)
     touched = materialize(marts.refresh_marts_range(raw, start, end))
-    wh.publish_marts(marts.replace_periods(wh.current_marts(), touched, start, end))
-    return touched
+    wh.publish_marts(marts.replace_periods(wh.current_mart_state(), touched, start, end))
+    return touched.select(*marts.MART_COLUMNS)
 
 
 def time_range_filter(

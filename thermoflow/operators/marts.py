@@ -25,6 +25,9 @@ from thermoflow.functions.calendar import (
 )
 
 MART_COLUMNS = ["grain", "period_start", "area", "avg_temperature"]
+# What a mean is made of: the sum of its numbers, how many values it has, and how
+# many of them are NaN. These add up, so new rows change a mean without the old ones.
+STATE_COLUMNS = ["total", "n_values", "n_nan"]
 
 # Period column name of each grain in the published single-grain marts.
 PERIOD_COLUMN = {"day": "date", "week": "week_start", "month": "month_start"}
@@ -39,14 +42,35 @@ def _periods(d: Column) -> Column:
     )
 
 
-def mart_grains(readings: DataFrame) -> DataFrame:
-    """All three marts stacked: one row per ``(grain, period_start, area)``."""
-    return (
+def mart_state(readings: DataFrame) -> DataFrame:
+    """All three marts stacked, each mean with the sums that it is made of."""
+    temperature = F.col("temperature")
+    parts = (
         readings.select("area", "temperature", F.inline(_periods(calendar_date(F.col("datetime")))))
         .groupBy("grain", "period_start", "area")
-        .agg(F.avg("temperature").alias("avg_temperature"))
-        .select(*MART_COLUMNS)
+        .agg(
+            F.sum(F.when(~F.isnan(temperature), temperature)).alias("total"),
+            F.count("temperature").alias("n_values"),
+            F.count_if(F.isnan(temperature)).alias("n_nan"),
+        )
     )
+    return _with_means(parts)
+
+
+def _with_means(parts: DataFrame) -> DataFrame:
+    mean = F.when(F.col("n_nan") > 0, F.lit(float("nan"))).when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
+    return parts.select("grain", "period_start", "area", mean.alias("avg_temperature"), *STATE_COLUMNS)
+
+
+def add_states(current: DataFrame, added: DataFrame) -> DataFrame:
+    """The state of marts after rows were added, from the states of both parts."""
+    both = current.unionByName(added).groupBy("grain", "period_start", "area")
+    return _with_means(both.agg(*(F.sum(c).alias(c) for c in STATE_COLUMNS)))
+
+
+def mart_grains(readings: DataFrame) -> DataFrame:
+    """All three marts stacked: one row per ``(grain, period_start, area)``."""
+    return mart_state(readings).select(*MART_COLUMNS)
 
 
 def mart_history(readings: DataFrame) -> DataFrame:
@@ -115,14 +139,14 @@ def touched_bounds(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
 
 
 def refresh_marts_range(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Marts of only the periods that share a date with ``[start, end]``.
+    """Marts, with their state, of only the periods that share a date with ``[start, end]``.
 
     The scan reads just the dates of those whole periods: the time-range
     filter reaches the Parquet reader, so a partial refresh costs a few
     weeks of data rather than all history.
     """
     if start > end:
-        return mart_grains(readings.limit(0))
+        return mart_state(readings.limit(0))
     lo, hi = touched_bounds(start, end)
     scoped = readings.where(
         (F.col("datetime") >= wall_clock_literal(lo))
@@ -131,7 +155,7 @@ def refresh_marts_range(readings: DataFrame, start: dt.date, end: dt.date) -> Da
             < wall_clock_literal(hi + dt.timedelta(days=1))
         )
     )
-    return mart_grains(scoped).where(touched(start, end))
+    return mart_state(scoped).where(touched(start, end))
 
 
 def touched(start: dt.date, end: dt.date) -> Column:
@@ -147,7 +171,7 @@ def touched(start: dt.date, end: dt.date) -> Column:
 
 def replace_periods(current: DataFrame, fresh: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Published marts with the periods touching ``[start, end]`` replaced by ``fresh``."""
-    return current.where(~touched(start, end)).unionByName(fresh.select(*MART_COLUMNS))
+    return current.where(~touched(start, end)).unionByName(fresh)
 
 
 def _same(a: Column, b: Column) -> Column:

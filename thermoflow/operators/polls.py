@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
+from thermoflow.operators.keyfilter import may_match
 from thermoflow.session import materialize
 
 BATCH_ORDER = ("poll_time", "poll_id")
@@ -58,10 +59,11 @@ def _carriers(rows: DataFrame, polls: DataFrame, stored_ids: DataFrame, order) -
     row = F.struct(
         "payload_id", "position", *schemas.OBS_COLUMNS
     )
-    per_poll = rows.groupBy("poll_id", "id").agg(
-        F.count("*").alias("n"), F.min(row).alias("row")
+    # Written once, since its ids also pick the stored ids worth comparing.
+    per_poll = materialize(
+        rows.groupBy("poll_id", "id").agg(F.count("*").alias("n"), F.min(row).alias("row"))
     )
-    stored = stored_ids.select("id").distinct().withColumn("stored", F.lit(True))
+    stored = may_match(stored_ids.select("id"), per_poll, "id").distinct().withColumn("stored", F.lit(True))
     keyed = polls.select("poll_id", poll_key(order).alias("ord"), "poll_reason")
     return (
         per_poll.join(stored, "id", "left")

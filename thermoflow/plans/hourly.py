@@ -1,14 +1,16 @@
 """The hourly load: landed payloads to raw, then fact, dimension and marts.
 
-Every step is safe to repeat. The raw append writes only keys not yet
-stored, and a retry after a stop finds nothing new but still completes the
-fact table, the dimension and the marts, which are always derived from the
-raw table as it stands.
+Every step is safe to repeat. What a load is going to write (rows, poll outcomes,
+rejected and judged payloads) is recorded before any table changes. A load that
+stopped is finished from its record before the next one is planned, so no poll is
+judged twice on half-changed tables. Fact table and dimension are derived from the raw
+table as it stands. The marts add the rows of the loads that they don't cover yet.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,15 @@ from pyspark.sql import functions as F
 from thermoflow import schemas
 from thermoflow.functions.calendar import wall_clock_literal
 from thermoflow.operators import loads, marts, polls
-from thermoflow.plans.warehouse import Warehouse
+from thermoflow.operators.keyfilter import may_match
+from thermoflow.plans.warehouse import TABLES, Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
 from thermoflow.sources import feeds
 
-WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads", "quarantine", "mart_log")
+WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads", "quarantine", "load_log", "mart_log")
+
+# The tables that a load record fills, in the order of writing, and what tells their rows apart.
+RECORDED = {"raw": ["id"], "quarantine": ["payload_id"], "poll_outcomes": ["poll_id", "run_at"], "judged_payloads": ["payload_id"]}
 
 
 class KeyViolation(RuntimeError):
@@ -66,42 +72,78 @@ def plan_raw_load(
 def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> DataFrame:
     """Append unseen keys of loaded polls to raw; record outcomes and rejects.
 
-    The rows are staged to a written table first, so the append cannot
-    change what was planned, and the key check runs on the staged rows. Polls
-    are left out if earlier loads have judged all their payloads, so a rerun
+    Polls are left out if earlier loads have judged all their payloads, so a rerun
     changes nothing. A poll with payloads that landed since is judged again as a
-    whole and gets a further outcome. Outcomes and then the judged payloads are
-    written last, so a run that stopped before judges them again.
-    Returns the staged rows (six columns); nothing is written when empty.
+    whole and gets a further outcome. A load that stopped earlier is finished first.
+    Returns the rows added (six columns), those of a finished earlier load included.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
-    unjudged = payloads.select("payload_id", "poll_id").join(wh.read("judged_payloads"), "payload_id", "left_anti")
-    unjudged = write_stage(unjudged, scratch_path(wh.spark, "unjudged-stage"))
-    polls_due = unjudged.select(F.col("poll_id").alias("due")).distinct()
-    due = payloads.join(polls_due, F.col("poll_id").eqNullSafe(F.col("due")), "left_semi")
-    added, outcomes, rejected = plan_raw_load(wh, due, order)
-    outcomes = write_stage(outcomes.withColumn("run_at", F.localtimestamp()), scratch_path(wh.spark, "outcome-stage"))
-    staged = write_stage(
-        added.select(*schemas.OBS_COLUMNS), scratch_path(wh.spark, "raw-stage")
-    )
-    if not staged.isEmpty():
-        check_keys(staged)
-        wh.append("raw", staged)
-    if not outcomes.isEmpty():
-        kept = wh.read("quarantine").select("payload_id")
-        wh.append("quarantine", write_stage(rejected.join(kept, "payload_id", "left_anti"), scratch_path(wh.spark, "reject-stage")))
-        wh.append("poll_outcomes", outcomes)
-        wh.append("judged_payloads", unjudged.select("payload_id").distinct())
-    return staged
-
-
-def complete_downstream(wh: Warehouse, added: DataFrame | None = None) -> None:
+    done = finish_loads(wh)
+    landed = write_stage(payloads.select("payload_id", "poll_id").distinct(), scratch_path(wh.spark, "landed-ids"))
+    judged = may_match(wh.read("judged_payloads"), landed, "payload_id")
+    unjudged = write_stage(landed.join(judged, "payload_id", "left_anti"), scratch_path(wh.spark, "unjudged-stage"))
+    if not unjudged.isEmpty():
+        polls_due = unjudged.select(F.col("poll_id").alias("due")).distinct()
+        due = payloads.join(polls_due, F.col("poll_id").eqNullSafe(F.col("due")), "left_semi")
+        added, outcomes, rejected = plan_raw_load(wh, due, order)
+        kept = may_match(wh.read("quarantine").select("payload_id"), landed, "payload_id")
+        record_load(
+            wh,
+            {
+                "raw": added,
+                "quarantine": rejected.join(kept, "payload_id", "left_anti"),
+                "poll_outcomes": outcomes.withColumn("run_at", F.localtimestamp()),
+                "judged_payloads": unjudged,
+            },
+        )
+        done += finish_loads(wh, resumed=False)
+    return _recorded(wh, "raw", done)
+
+
+def record_load(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
+    """Write down all rows that a load is going to add, and then that they are complete."""
+    load = time.time_ns()
+    for name in RECORDED:
+        rows[name].select(*TABLES[name].fieldNames()).write.parquet(_record_path(wh, load, name))
+    check_keys(_recorded(wh, "raw", [load]))
+    wh.append("load_log", wh.spark.createDataFrame([(load, False)], "load long, finished boolean"))
+
+
+def _record_path(wh: Warehouse, load: int, name: str) -> str:
+    return f"{wh.path('loads')}/{load}/{name}"
+
+
+def _recorded(wh: Warehouse, name: str, loads: list[int]) -> DataFrame:
+    if not loads:
+        return wh.spark.createDataFrame([], TABLES[name])
+    return wh.spark.read.schema(TABLES[name]).parquet(*(_record_path(wh, load, name) for load in loads))
+
+
+def finish_loads(wh: Warehouse, resumed: bool = True) -> list[int]:
+    """Add the rows of recorded loads that aren't finished; return the loads' numbers.
+
+    If a load was ``resumed``, some of its rows may be stored already, and are left out.
+    """
+    log = wh.read("load_log").groupBy("load").agg(F.max("finished").alias("finished"))
+    begun = sorted(r.load for r in log.where("not finished").collect())
+    for load in begun:
+        for name, keys in RECORDED.items():
+            rows = _recorded(wh, name, [load])
+            if resumed:
+                stored = may_match(wh.read(name), rows, keys[0]).select(*keys)
+                rows = write_stage(rows.join(stored, keys, "left_anti"), scratch_path(wh.spark, "resumed"))
+            if not rows.isEmpty():
+                wh.append(name, rows)
+        wh.append("load_log", wh.spark.createDataFrame([(load, True)], "load long, finished boolean"))
+    return begun
+
+
+def complete_downstream(wh: Warehouse, rebuild_marts: bool = False) -> None:
     """Bring fact, dimension and marts level with the raw table.
 
-    Each step is derived from the raw table as it stands, so this also
-    finishes a run that stopped after its raw append. Given the rows just
-    added, the marts are updated in the periods they touch instead of
-    rebuilt.
+    Fact table and dimension get what the raw table as it stands has more, so this also
+    finishes a run that stopped after its raw append. Marts must be rebuilt if the raw
+    table changed otherwise than by loads.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
     raw = wh.read("raw")
@@ -115,10 +157,28 @@ def complete_downstream(wh: Warehouse, added: DataFrame | None = None) -> None:
     )
     if not new_dim.isEmpty():
         wh.append("dim_area", new_dim)
-    if added is None:
-        wh.publish_marts(marts.mart_grains(raw))
+    if rebuild_marts:
+        wh.publish_marts(marts.mart_state(raw))
     else:
-        update_marts(wh, added)
+        add_loads_to_marts(wh)
+
+
+def add_loads_to_marts(wh: Warehouse) -> None:
+    """Publish marts that cover all finished loads.
+
+    The rows of loads that the current snapshot lacks are summed by period and added to
+    it, so history isn't read again, however late the rows are. Without a snapshot, the
+    marts are built from the whole raw table.
+    """
+    upto = wh.marts_upto()
+    if upto is None:
+        wh.publish_marts(marts.mart_state(wh.read("raw")))
+        return
+    later = wh.read("load_log").where(F.col("finished") & (F.col("load") > upto)).select("load").distinct()
+    new = sorted(r.load for r in later.collect())  # a row for each load since the last refresh
+    if new:
+        added = marts.mart_state(_recorded(wh, "raw", new))
+        wh.publish_marts(marts.add_states(wh.current_mart_state(), added), new[-1])
 
 
 def update_marts(wh: Warehouse, added: DataFrame) -> None:
@@ -129,10 +189,11 @@ def update_marts(wh: Warehouse, added: DataFrame) -> None:
     periods only (a time-range filter that reaches the Parquet scan), and
     every other period is carried over from the current snapshot. A stream
     therefore does work in proportion to what it adds, not to all history.
-    Before the first snapshot the marts are built in full.
+    Before the first snapshot, or after loads it doesn't cover, the marts are built
+    in full.
     """
-    if wh.latest_mart_version() is None:
-        wh.publish_marts(marts.mart_grains(wh.read("raw")))
+    if wh.marts_upto() != wh.last_load():
+        wh.publish_marts(marts.mart_state(wh.read("raw")))
         return
     span = added.agg(F.min("datetime"), F.max("datetime")).first()
     if span[0] is None:
@@ -144,8 +205,8 @@ def update_marts(wh: Warehouse, added: DataFrame) -> None:
         (F.col("datetime") >= wall_clock_literal(lo))
         & (F.col("datetime") < wall_clock_literal(hi + dt.timedelta(days=1)))
     )
-    fresh = marts.mart_grains(raw).join(touched, keys, "left_semi")
-    kept = wh.current_marts().join(touched, keys, "left_anti")
+    fresh = marts.mart_state(raw).join(touched, keys, "left_semi")
+    kept = wh.current_mart_state().join(touched, keys, "left_anti")
     wh.publish_marts(kept.unionByName(fresh))
 
 

@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -31,6 +32,7 @@ from pyspark.sql.types import (
 )
 
 from thermoflow import schemas
+from thermoflow.operators.marts import MART_COLUMNS
 
 MARTS = StructType(
     [
@@ -38,6 +40,9 @@ MARTS = StructType(
         StructField("period_start", DateType()),
         StructField("area", StringType()),
         StructField("avg_temperature", DoubleType()),
+        StructField("total", DoubleType()),
+        StructField("n_values", LongType()),
+        StructField("n_nan", LongType()),
     ]
 )
 
@@ -68,7 +73,12 @@ QUARANTINE = StructType(
     ]
 )
 
-MART_LOG = StructType([StructField("version", LongType()), StructField("committed_at", TimestampNTZType())])
+# Loads are numbered in ascending order. A snapshot says up to which load it goes.
+LOAD_LOG = StructType([StructField("load", LongType()), StructField("finished", BooleanType())])
+
+MART_LOG = StructType(
+    [StructField("version", LongType()), StructField("committed_at", TimestampNTZType()), StructField("upto_load", LongType())]
+)
 
 TABLES = {
     "raw": schemas.OBSERVATIONS,
@@ -78,6 +88,7 @@ TABLES = {
     "judged_payloads": JUDGED_PAYLOADS,
     "quarantine": QUARANTINE,
     "people": schemas.PEOPLE,
+    "load_log": LOAD_LOG,
     "mart_log": MART_LOG,
 }
 
@@ -157,26 +168,42 @@ class Warehouse:
 
     # Marts -----------------------------------------------------------------
 
-    def publish_marts(self, marts: DataFrame) -> int:
-        """Write all grains as one new snapshot, then log it as current."""
+    def publish_marts(self, marts: DataFrame, upto_load: int | None = None) -> int:
+        """Write all grains as one new snapshot, then log it as current.
+
+        ``marts`` come with their state. ``upto_load`` is the last load they cover, by
+        default the last one finished.
+        """
         version = time.time_ns()
+        covered = self.last_load() if upto_load is None else upto_load
         marts.select(*[f.name for f in MARTS.fields]).write.partitionBy("grain").parquet(
             f"{self.path('marts')}/version={version}"
         )
-        log = self.spark.createDataFrame([(version,)], "version bigint").withColumn(
+        log = self.spark.createDataFrame([(version, covered)], "version bigint, upto_load bigint").withColumn(
             "committed_at", F.localtimestamp()
         )
         self.create_if_absent("mart_log")
         self.append("mart_log", log)
         return version
 
+    def last_load(self) -> int:
+        """The last finished load of the raw table; 0 before the first."""
+        return self.read("load_log").where("finished").agg(F.max("load")).first()[0] or 0
+
     def latest_mart_version(self) -> int | None:
         """Version of the newest committed mart snapshot, or None."""
-        self.create_if_absent("mart_log")
-        return self.read("mart_log").agg(F.max("version")).first()[0]
+        return self._latest_snapshot()[0]
 
-    def current_marts(self) -> DataFrame:
-        """The newest committed mart snapshot; empty before the first refresh."""
+    def marts_upto(self) -> int | None:
+        """The last load that the newest snapshot covers, or None before the first one."""
+        return self._latest_snapshot()[1]
+
+    def _latest_snapshot(self) -> tuple[int | None, int | None]:
+        newest = self.read("mart_log").agg(F.max(F.struct("version", "upto_load")).alias("newest")).first().newest
+        return (newest.version, newest.upto_load or 0) if newest else (None, None)
+
+    def current_mart_state(self) -> DataFrame:
+        """The newest committed snapshot with its state; empty before the first refresh."""
         version = self.latest_mart_version()
         if version is None:
             return self.spark.createDataFrame([], MARTS)
@@ -184,3 +211,7 @@ class Warehouse:
             StructType([f for f in MARTS.fields if f.name != "grain"] + [MARTS["grain"]])
         ).parquet(f"{self.path('marts')}/version={version}")
         return snap.select(*[f.name for f in MARTS.fields])
+
+    def current_marts(self) -> DataFrame:
+        """The three marts as last published: grain, period_start, area, avg_temperature."""
+        return self.current_mart_state().select(*MART_COLUMNS)

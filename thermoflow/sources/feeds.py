@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
-from thermoflow.functions.timekeys import record_id, wall_clock
+from thermoflow.functions.timekeys import record_id, to_utc, wall_clock
 from thermoflow.sources.tables import dedup_landed_payloads
 
 # Reject reasons, in the order they are tested; the first that applies wins.
@@ -70,7 +70,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the parsed element array and the reject reason to each payload.
 
     Adds ``elements`` (array of checked element structs, null when the feed's
-    containers are missing) and ``reason`` (null for an accepted payload).
+    containers are missing), ``reason`` (null for an accepted payload) and ``zone``
+    (the time zone that the body names, if any).
     """
     src = F.col("source")
     v = F.try_parse_json("body")
@@ -152,7 +153,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     df = df.withColumn("_checked", F.transform(F.array(pairs), checked)[0])
     helper = [c for c in df.columns if c.startswith("_")]
     return df.withColumns(
-        {"elements": F.col("_checked.elements"), "reason": F.col("_checked.reason")}
+        {
+            "elements": F.col("_checked.elements"),
+            "reason": F.col("_checked.reason"),
+            "zone": F.when(src == schemas.OPEN_METEO, _get("_v", "$.timezone", "string")).when(
+                src == schemas.WEATHERAPI, _get("_v", "$.location.tz_id", "string")
+            ),
+        }
     ).drop(*helper)
 
 
@@ -301,6 +308,17 @@ def batch_rows(payloads: DataFrame, with_polls: bool = False) -> DataFrame:
     return flatten(validated_payloads(payloads, with_polls=with_polls), keep=keep)
 
 
+def utc_rows(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Flattened rows with ``datetime`` in UTC, and ids made from it.
+
+    A time with a zone suffix is shifted by it. Any other is local time in the zone that
+    its body names, or UTC if it names none.
+    """
+    rows = flatten(validated, keep=[*(keep or []), "zone"])
+    utc = to_utc(F.col("time_text"), F.col("datetime"), F.col("zone"))
+    return rows.withColumn("datetime", utc).withColumn("id", record_id(F.col("datetime"), F.col("area"), F.col("source"))).drop("zone")
+
+
 def conform_schema(rows: DataFrame) -> DataFrame:
     """Reduce flattened rows to the raw table's six columns, order and types.
 
