@@ -18,6 +18,9 @@ WALL_CLOCK_PATTERN = (
 )
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
+# Names in the zone database that stand for no fixed zone.
+NO_ZONES = {"Factory", "localtime"}
+
 
 def wall_clock(text: Column) -> Column:
     """Parse time text into the wall-clock TIMESTAMP_NTZ it spells.
@@ -42,7 +45,7 @@ def to_utc(text: Column, clock: Column, zone: Column) -> Column:
     hours, minutes = F.substring(text, -5, 2).try_cast("int"), F.substring(text, -2, 2).try_cast("int")
     shifted = clock - F.make_dt_interval(F.lit(0), sign * hours, sign * minutes)
     # Names are few, so they go into the plan. Unknown ones would stop the conversion.
-    known = F.when(zone.isin(*sorted(zoneinfo.available_timezones())), zone).otherwise("UTC")
+    known = F.when(zone.isin(*sorted(zoneinfo.available_timezones() - NO_ZONES)), zone).otherwise("UTC")
     local = F.convert_timezone(known, F.lit("UTC"), clock)
     return F.when(text.endswith("Z"), clock).when(text.rlike(ZONE_SUFFIX), shifted).otherwise(local)
 

@@ -10,12 +10,13 @@ of the folder's stored tables, so the given tables are never modified.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
-from thermoflow.operators import batch_reports, loads, marts, polls, reports
+from thermoflow.operators import batch_reports, forecasts, loads, marts, polls, reports
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
@@ -373,17 +374,103 @@ def lookback_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.lookback_requests(read_table(spark, tables_dir, "locations"))
 
 
-def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _land(spark: SparkSession, responses: DataFrame) -> DataFrame:
+    """Write fetched responses once, and read them from there."""
+    return write_stage(responses, scratch_path(spark, "landed"))
+
+
+def feed_scan(
+    spark: SparkSession, tables_dir: str, keys: dict[str, str] | None = None, transport: Callable[[dict], str] | None = None
+) -> DataFrame:
     """Fetch today's requests for every listed place and land the responses.
 
-    Without network access every call fails fast and lands a null body with
-    its error; the landed table is written before it is returned.
+    ``keys`` are API keys by source; they go out with the calls and are never stored.
+    Another ``transport`` can replace the calls. Without network access every call fails
+    fast and lands a null body with its error.
     """
     requests = landing.lookback_requests(read_table(spark, tables_dir, "locations"))
-    landed = landing.feed_scan(requests, landing.http_transport(timeout=3.0))
-    path = scratch_path(spark, "landed")
-    landed.write.parquet(path)
-    return spark.read.schema(landing.LANDED).parquet(path)
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H")
+    call = transport or landing.http_transport(keys, timeout=3.0)
+    return _land(spark, landing.feed_scan(landing.with_ids(requests, run), call, secrets=tuple((keys or {}).values())))
+
+
+def fetch_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A scheduled load from the place list on, rehearsed with recorded responses.
+
+    Every listed place that was polled before is asked for again as of its last poll.
+    Recorded payloads answer in place of the providers; what lands is loaded onto the
+    stored tables like any other payload. Returns the rows added to the raw table.
+    """
+    payloads = _payloads(spark, tables_dir)
+    days = payloads.groupBy(F.col("area").alias("polled")).agg(F.max("fetched_at").cast("date").alias("as_of"))
+    places = read_table(spark, tables_dir, "locations").join(days, F.col("area") == F.col("polled"))
+    requests = landing.with_ids(landing.lookback_requests(places, F.col("as_of")), "rehearsal")
+    landed = _land(spark, landing.replay(requests, payloads))
+    wh = seeded_warehouse(spark, tables_dir)
+    added = hourly.load_raw(wh, landed.select(*schemas.PAYLOADS.fieldNames()))
+    hourly.complete_downstream(wh)
+    return added
+
+
+def backfill_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ask for every day of the stored series that lacks history hours, and load the answers.
+
+    Recorded payloads answer in place of the provider. Each answer is a poll of its own, and
+    polls apply by date. Returns the hours stored for each such place and day before and
+    after, and what became of the request.
+    """
+    wh = seeded_warehouse(spark, tables_dir)
+    gaps = write_stage(missing_history_requests(spark, tables_dir), scratch_path(spark, "gaps"))
+    # Ids ascend with the date, which puts polls fetched at one time in order of date.
+    by_date = F.shiftleft(F.unix_date("request_date").cast("long"), 40) + F.pmod(F.xxhash64("area"), F.lit(1 << 40))
+    requests = gaps.select("area", F.lit(schemas.WEATHERAPI).alias("source"), "request_date", by_date.alias("poll_id"), by_date.alias("payload_id"))
+    landed = _land(spark, landing.replay(requests, _payloads(spark, tables_dir)))
+    hourly.load_raw(wh, landed.where("error is null").select(*schemas.PAYLOADS.fieldNames()))
+    hourly.complete_downstream(wh)
+    status = wh.read("poll_outcomes").select("poll_id", "status")
+    after = reports.history_hours(wh.read("raw")).withColumnRenamed("hours_present", "hours_after")
+    return (
+        gaps.withColumn("poll_id", by_date)
+        .join(status, "poll_id", "left")
+        .join(after, ["area", "request_date"], "left")
+        .select(
+            "area",
+            "request_date",
+            F.col("hours_present").cast("long").alias("hours_before"),
+            F.coalesce("status", F.lit("no_answer")).alias("status"),
+            F.coalesce("hours_after", F.lit(0)).cast("long").alias("hours_after"),
+        )
+    )
+
+
+def _utc_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened rows of all feeds in UTC, parsed once, with their ``poll_time``."""
+    validated = feeds.validated_payloads(_payloads(spark, tables_dir), with_polls=True)
+    return feeds.utc_rows(materialize(validated.drop("body")), keep=["poll_time"]).select(*feeds.FLAT_COLUMNS, "poll_time")
+
+
+def load_feeds_in_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a raw table and its marts on UTC times, in which the hours of all feeds match.
+
+    One row an hour, place and provider, from the earliest poll that brought it.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "utc-warehouse"))
+    wh.append("raw", polls.earliest_poll_rows(_utc_rows(spark, tables_dir)))
+    wh.publish_marts(marts.mart_state(wh.read("raw")))
+    return wh.read("raw")
+
+
+def forecast_error_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_error_by_lead(_utc_rows(spark, tables_dir))
+
+
+def migrate_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored raw and fact tables under today's rules, and rebuild the marts."""
+    wh = Warehouse(spark, scratch_path(spark, "migrated-warehouse"))
+    wh.append("raw", loads.migrate_rows(_readings(spark, tables_dir)))
+    wh.append("fact", loads.migrate_rows(read_table(spark, tables_dir, "fact_readings")))
+    wh.publish_marts(marts.mart_state(wh.read("raw")))
+    return wh.read("raw")
 
 
 # In-process database used when no external one is configured. It lives in

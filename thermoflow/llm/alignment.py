@@ -31,7 +31,9 @@ from thermoflow.llm.pieces import Pieces, spelled, text_runs
 from thermoflow.session import scratch_path, write_stage
 
 STEPS = 64
-CACHED_BYTES = 80 << 20
+CACHED_BYTES = 40 << 20
+#: Bytes of text in a block, which many arrays go with while it is aligned.
+BLOCK_BYTES = 1 << 20
 GAP = "▁"
 #: A pair of ids is one number: the second id times this, plus the first.
 IDS = 1 << 20
@@ -172,7 +174,7 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for rows, texts in text_runs(batches):
+        for rows, texts in text_runs(batches, BLOCK_BYTES):
             aligner = held(Aligner, ranks, model)
             found = aligner.align(texts)
             pair = found["b"][found["link_b"]] * IDS + found["a"][found["link_a"]]

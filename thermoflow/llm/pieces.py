@@ -28,20 +28,20 @@ def runs(texts: list[str]) -> Iterator[list[str]]:
         yield some
 
 
-def text_runs(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut batches into runs of rows; each comes with its texts, null as empty.
+def text_runs(batches: Iterator[pa.RecordBatch], size: int = RUN) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut batches into runs of about ``size`` bytes of text; each comes with its texts, null as empty.
 
     What a run is turned into can be handed on before the next one is worked on,
     so memory follows the run, or the longest text, and not the batch.
     """
     for batch in batches:
-        texts, at = batch.column(column), 0
+        texts, at = batch.column("text"), 0
         sizes = np.cumsum(np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
         while at < batch.num_rows:
             before = sizes[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(sizes, before + RUN, "right")))
+            end = max(at + 1, int(np.searchsorted(sizes, before + size, "right")))
             some = batch.slice(at, end - at)
-            yield some, [t or "" for t in some.column(column).to_pylist()]
+            yield some, [t or "" for t in some.column("text").to_pylist()]
             at = end
 
 

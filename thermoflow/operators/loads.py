@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
+from thermoflow.functions.timekeys import record_id
 from thermoflow.session import materialize
 
 # Row-index bits of monotonically_increasing_id: the partition id sits above.

@@ -206,20 +206,23 @@ def audit_record_keys(readings: DataFrame) -> DataFrame:
     )
 
 
+def history_hours(readings: DataFrame) -> DataFrame:
+    """How many different hours of each place and date the stored history feed has."""
+    return (
+        readings.where(F.col("source") == schemas.WEATHERAPI)
+        .groupBy("area", calendar_date(F.col("datetime")).alias("request_date"))
+        .agg(F.count_distinct("datetime").alias("hours_present"))
+    )
+
+
 def missing_history_requests(
     locations: DataFrame, readings: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
     """One-day history requests needed where the stored history lacks hours."""
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    present = (
-        readings.where(
-            (F.col("source") == schemas.WEATHERAPI)
-            & (F.col("datetime") >= wall_clock_literal(lo))
-            & (F.col("datetime") < wall_clock_literal(hi))
-        )
-        .groupBy("area", calendar_date(F.col("datetime")).alias("request_date"))
-        .agg(F.count_distinct("datetime").alias("hours_present"))
+    present = history_hours(
+        readings.where((F.col("datetime") >= wall_clock_literal(lo)) & (F.col("datetime") < wall_clock_literal(hi)))
     )
     days = locations.select("area").distinct().select(
         "area", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("request_date")

@@ -17,8 +17,9 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from thermoflow import schemas
 
@@ -29,20 +30,21 @@ OPEN_METEO_URL = "https://api.open-meteo.com/v1/forecast"
 WEATHERAPI_URL = "https://api.weatherapi.com/v1/history.json"
 TOMORROW_URL = "https://api.tomorrow.io/v4/timelines"
 
-LANDED = (
-    "request_id bigint, area string, source string, request_date date, "
-    "fetched_at timestamp_ntz, landed_at timestamp_ntz, body string, error string"
-)
+# Responses land in the columns of the payloads table, with the error of a failed call.
+LANDED = StructType([*schemas.PAYLOADS.fields, StructField("error", StringType())])
 
 
 def lookback_requests(
-    locations: DataFrame, as_of: dt.date | None = None, history_days: int = HISTORY_DAYS
+    locations: DataFrame, as_of: dt.date | Column | None = None, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Nine requests per distinct place row for the run on ``as_of`` (UTC today)."""
+    """Nine requests per distinct place row for the run on ``as_of`` (UTC today).
+
+    ``as_of`` may be a column of ``locations``, for places that are polled on different days.
+    """
     if as_of is None:
         as_of = dt.datetime.now(dt.timezone.utc).date()
-    places = locations.select("area", "latitude", "longitude", "timezone").distinct()
-    day = F.lit(as_of)
+    day = F.col("_day")
+    places = locations.select("area", "latitude", "longitude", "timezone", (as_of if isinstance(as_of, Column) else F.lit(as_of)).alias("_day")).distinct()
     history_dates = F.sequence(F.date_sub(day, history_days), F.date_sub(day, 1))
     feeds = F.array(
         F.struct(F.lit(schemas.OPEN_METEO).alias("source"), F.array(F.lit(None).cast("date")).alias("d")),
@@ -93,17 +95,29 @@ def http_transport(keys: dict[str, str] | None = None, timeout: float = 10.0) ->
     return fetch
 
 
+def with_ids(requests: DataFrame, run: str) -> DataFrame:
+    """Give each request the ``payload_id`` and ``poll_id`` under which its response will land.
+
+    A poll is one place row in one ``run``. Both ids are hashes of what is asked for, so a
+    run that is planned again asks under the same ids.
+    """
+    place = [F.lit(run), "area", "latitude", "longitude", "timezone"]
+    return requests.withColumns(
+        {"poll_id": F.xxhash64(*place), "payload_id": F.xxhash64(*place, "source", "request_date")}
+    )
+
+
 def feed_scan(
-    requests: DataFrame, transport: Callable[[dict], str], parallelism: int = 8
+    requests: DataFrame, transport: Callable[[dict], str], parallelism: int = 8, secrets: tuple[str, ...] = ()
 ) -> DataFrame:
     """One landed response per request row, fetched in parallel on the executors.
 
-    Requests are spread over ``parallelism`` partitions (the bound on
-    concurrent calls). A failed call lands a null body with its error text,
-    so one bad provider never fails the scan. Write the result before
-    reading it: re-running a task would fetch again.
+    ``requests`` carry their ids (``with_ids``). They are spread over ``parallelism``
+    partitions (the bound on concurrent calls). A failed call lands a null body with its
+    error text, in which ``secrets`` such as API keys are blotted out, so one bad provider
+    never fails the scan. Write the result before reading it: re-running a task would fetch
+    again.
     """
-    numbered = requests.withColumn("request_id", F.monotonically_increasing_id())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -117,18 +131,39 @@ def feed_scan(
                 except Exception as exc:
                     # The call or the text failed; land what came back and why.
                     error = f"{type(exc).__name__}: {exc}"
-                out.append(
-                    {
-                        "request_id": row["request_id"],
-                        "area": row["area"],
-                        "source": row["source"],
-                        "request_date": row["request_date"],
-                        "fetched_at": fetched,
-                        "landed_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
-                        "body": body,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in LANDED.split(", ")])
-
-    return numbered.repartition(parallelism, "request_id").mapInPandas(run, LANDED)
+                    for secret in filter(None, secrets):
+                        error = error.replace(secret, "***")
+                landed = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                known = {c: row[c] for c in ("payload_id", "poll_id", "area", "source", "request_date")}
+                out.append(known | {"fetched_at": fetched, "landed_at": landed, "body": body, "error": error})
+            yield pd.DataFrame(out, columns=LANDED.fieldNames())
+
+    return requests.repartition(parallelism, "payload_id").mapInPandas(run, LANDED)
+
+
+def latest_answers(payloads: DataFrame) -> DataFrame:
+    """The last recorded response to each request: area, source, request_date, body."""
+    last = F.max_by("body", F.struct("fetched_at", -F.col("payload_id")))
+    return payloads.groupBy("area", "source", "request_date").agg(last.alias("body"))
+
+
+def replay(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Land recorded responses in place of fetching: what ``feed_scan`` returns.
+
+    The answer to a request is the last body recorded for its area, source and date; without
+    one, or if it was null, a null body lands. For rehearsals and tests, and to load
+    recorded responses again.
+    """
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    asked = requests.select("payload_id", "poll_id", *(F.col(c).alias(f"_{c}") for c in ("area", "source", "request_date")))
+    same = [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in ("area", "source", "request_date")]
+    found = latest_answers(payloads).withColumn("_recorded", F.lit(True))
+    return asked.join(found, same[0] & same[1] & same[2], "left").select(
+        "payload_id",
+        "poll_id",
+        *(F.col(f"_{c}").alias(c) for c in ("area", "source", "request_date")),
+        now.alias("fetched_at"),
+        now.alias("landed_at"),
+        "body",
+        F.when(F.col("_recorded").isNull(), "no recorded answer").alias("error"),
+    )
