@@ -93,3 +93,12 @@ def test_store_keeps_order_places_and_ids(spark):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(map(tuple, read.select("doc_id", "start", "n_tokens", "ids_crc32").collect())) == expected
+
+
+def test_the_library_encodes_any_white_space():
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    own, library = byte_bpe.ByteBpe(ranks), byte_bpe.LibraryBpe(ranks, {"<end>": 60_000})
+    for text in ("a" + " " * 1_200_000 + "b\n\n c", "　" * 1_100_000 + "\x1cx \n"):
+        assert library.encode(text).tolist() == next(own.encode([text]))[0].tolist()
+    spaces = library.encode(" " * 1_200_000 + "<end>\n a").tolist()
+    assert spaces == [i for t in (" " * 1_200_000, "\n a") for i in (*next(own.encode([t]))[0].tolist(), 60_000)][:-1]

@@ -25,22 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoflow.llm.byte_bpe import ByteBpe
+from thermoflow.llm.byte_bpe import LibraryBpe
 from thermoflow.llm.held import held
-from thermoflow.llm.pieces import Pieces, spelled, text_runs
+from thermoflow.llm.pieces import spelled, text_runs
 from thermoflow.session import scratch_path, write_stage
 
 STEPS = 64
-CACHED_BYTES = 40 << 20
 #: Bytes of text in a block, which many arrays go with while it is aligned.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 GAP = "▁"
 #: A pair of ids is one number: the second id times this, plus the first.
 IDS = 1 << 20
-BLOCKS = (
-    "block long, doc_ids array<{doc_id}>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>, "
-    "groups array<string>, pairs array<long>, times array<int>, links array<int>"
-)
 
 
 class PieceBpe:
@@ -49,35 +44,17 @@ class PieceBpe:
     def __init__(self, model: bytes):
         self.own = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.own.id_to_piece(i) for i in range(self.own.vocab_size())]
-        if any(GAP in name.lstrip(GAP) for name in names):
-            raise ValueError("the model has tokens that go on after a space")
         self.tokens = [
             bytes([int(name[3:5], 16)]) if self.own.is_byte(i) else name.replace(GAP, " ").encode()
             for i, name in enumerate(names)
         ]
-        self.lengths = np.array([*map(len, self.tokens), 1 << 40])  # the last is for text that isn't kept
-        self.pieces = Pieces(self._encode_pieces, CACHED_BYTES)
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of pieces that begin with a space, which the model adds by itself."""
-        found = self.own.encode([p[1:].decode() for p in pieces], num_threads=1)
-        # No space is added to an empty text, so a space at the end of a text is left.
-        found = [ids or [self.own.piece_to_id(GAP)] for ids in found]
-        kept = (b"".join(map(self.tokens.__getitem__, ids)) == p for p, ids in zip(pieces, found))
-        return [np.array(ids if same else [len(self.tokens)], np.int32).tobytes() for ids, same in zip(found, kept)]
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of texts that begin with a space.
-
-        Where the tokens spell another text than the given one, an id follows that
-        no token has.
-        """
-        starts = []
-        for raw in texts:
-            space = np.frombuffer(raw, np.uint8) == 32
-            space[1:] &= ~space[:-1]
-            starts.append(np.flatnonzero(space))
-        return self.pieces.join(texts, starts)
+        self.lengths = np.array([*map(len, self.tokens)])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Ids of each text, None where their tokens spell another one than it, with a space before."""
+        found = self.own.encode(texts, num_threads=1)
+        spelled_out = (b"".join(map(self.tokens.__getitem__, ids)) for ids in found)
+        return [np.array(ids, np.int32) if out == f" {t}".encode() else None for t, ids, out in zip(texts, found, spelled_out)]
 
 
 def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -124,16 +101,15 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray, steps: int = STEPS) -> tupl
 
 class Aligner:
     def __init__(self, ranks: bytes, model: bytes):
-        self.a, self.b = ByteBpe(ranks), PieceBpe(model)
-        self.size = max(len(self.a.tokens), len(self.b.tokens))
+        self.a, self.b = LibraryBpe(ranks), PieceBpe(model)
+        self.size = max(len(self.a.lengths), len(self.b.lengths))
 
     def align(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """Align a run of texts: ids and groups of all tokens, overlaps, and how many each text has."""
-        spaced = [" " + t if t else "" for t in texts]
-        b_ids = self.b.encode([t.encode() for t in spaced])
-        kept = [not len(ids) or int(ids.max()) < len(self.b.tokens) for ids in b_ids]
-        a_ids = [ids for ids, _ in self.a.encode([t if k else "" for t, k in zip(spaced, kept)])]
-        b_ids = [ids if k else ids[:0] for ids, k in zip(b_ids, kept)]
+        none = np.empty(0, np.int32)
+        b_ids = self.b.encode(texts)
+        a_ids = [none if b is None else self.a.encode(" " + t) for t, b in zip(texts, b_ids)]
+        b_ids = [none if b is None else b for b in b_ids]
         all_a, all_b = (np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int64) for ids in (a_ids, b_ids))
         link_a, link_b, a_group, b_group = overlaps(np.cumsum(self.a.lengths[all_a]), np.cumsum(self.b.lengths[all_b]))
         a_upto, b_upto = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
@@ -177,53 +153,64 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         for rows, texts in text_runs(batches, BLOCK_BYTES):
             aligner = held(Aligner, ranks, model)
             found = aligner.align(texts)
-            pair = found["b"][found["link_b"]] * IDS + found["a"][found["link_a"]]
-            pairs = pa.array(pair).dictionary_encode()
+            pairs = pa.array(found["b"][found["link_b"]] * IDS + found["a"][found["link_a"]]).dictionary_encode()
             upto = found["a_upto"]
             ends = upto[1:] - 1
             some = upto[1:] > upto[:-1]
             n_groups = np.zeros(len(texts), np.int64)
             n_groups[some] = found["a_group"][ends[some]] - found["a_group"][upto[:-1][some]] + 1
             digests = [sha256(g).hexdigest() if g else "" for g in aligner.groups_text(found)]
-            row = [
-                number, rows.column("doc_id"), np.diff(upto), np.diff(found["b_upto"]), n_groups, np.diff(found["links_upto"]),
-                digests, pairs.dictionary, np.bincount(pairs.indices, minlength=len(pairs.dictionary)), pairs.indices,
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+            links = pa.ListArray.from_arrays(pa.array(found["links_upto"], pa.int32()), pairs.indices)
+            numbers = (np.diff(upto), np.diff(found["b_upto"]), n_groups, np.diff(found["links_upto"]))
+            texts_of_block = pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, numbers), pa.array(digests), links], stored)
+            times = np.bincount(pairs.indices, minlength=len(pairs.dictionary)).astype(np.int32)
+            row = [[number], [pairs.dictionary], [times], [texts_of_block.serialize().to_pybytes()]]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], ["block", "pairs", "times", "texts"])
             number += 1
 
-    schema = BLOCKS.format(doc_id=docs.schema["doc_id"].dataType.simpleString())
-    names = [c.split()[0] for c in schema.split(", ")]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
     ids = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
-    types = [pa.int64(), pa.list_(ids), *[pa.list_(pa.int32())] * 4, pa.list_(pa.string()), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 2]
+    numbers = ["n_a", "n_b", "n_groups", "n_links"]
+    stored = pa.schema([("doc_id", ids), *((n, pa.int64()) for n in numbers), ("groups", pa.string()), ("links", pa.list_(pa.int32()))])
     folder = scratch_path(docs.sparkSession, "aligned")
-    aligned = write_stage(docs.select("doc_id", "text").mapInArrow(blocks, schema), f"{folder}/blocks")
+    aligned = write_stage(docs.select("doc_id", "text").mapInArrow(blocks, "block long, pairs array<long>, times array<int>, texts binary"), f"{folder}/blocks")
 
-    each = aligned.select("block", F.arrays_zip("pairs", "times").alias("pair")).select("block", F.posexplode("pair").alias("place", "pair"))
-    each = each.select("block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.times").alias("times"))
-    counts = each.groupBy("pair").agg(F.sum("times").alias("count")).withColumn("b", F.floor(F.col("pair") / IDS))
+    each = aligned.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "pair")).select("block", "place", "pair.pairs", "pair.times")
+    counts = each.groupBy("pairs").agg(F.sum("times").alias("count")).withColumn("b", F.floor(F.col("pairs") / IDS))
     counts = write_stage(counts, f"{folder}/counts")
     highest = counts.groupBy("b").agg(F.max("count").alias("highest"))
-    judged = counts.join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    known = each.select("block", "place", "pair").join(judged, "pair").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("known")
-    )
-    joined = aligned.drop("pairs", "times").join(known.select(F.col("block"), F.col("known.count").alias("counts"), F.col("known.best").alias("bests")), "block", "left")
+    judged = counts.join(highest, "b").select("pairs", "count", (F.col("count") == F.col("highest")).alias("best"))
+    known = each.join(judged, "pairs").select("block", "place", "count", "best", F.lit(None).cast("binary").alias("texts"))
+    # The texts of a block travel ahead of the counts of its pairs, which follow in order.
+    ahead = aligned.select("block", F.lit(-1).alias("place"), F.lit(0).cast("long").alias("count"), F.lit(False).alias("best"), "texts")
+    joined = ahead.unionByName(known).repartition("block").sortWithinPartitions("block", "place").drop("block", "place")
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, known = None, []
+
+        def summed() -> pa.RecordBatch:
+            some = pa.ipc.read_record_batch(block, stored)
+            links = some.column("links")
+            upto, link = links.offsets.to_numpy(), links.values.to_numpy()
+            totals = []
+            for values in map(np.concatenate, zip(*known)):
+                running = np.concatenate([[0], np.cumsum(values[link].astype(np.int64))])
+                totals.append(pa.array(running[upto[1:]] - running[upto[:-1]]))
+            return pa.RecordBatch.from_arrays([*map(some.column, ["doc_id", *numbers]), *totals, some.column("groups")], result)
+
         for batch in batches:
-            for row in range(batch.num_rows):
-                one = {n: batch.column(n)[row].values for n in batch.schema.names if n != "block"}
-                upto = np.cumsum([0, *one["n_links"].to_numpy()])
-                link = one["links"].to_numpy()
-                totals = []
-                for values in (one["bests"], one["counts"]):
-                    each_link = np.zeros(0, np.int64) if values is None else values.to_numpy(zero_copy_only=False).astype(np.int64)[link]
-                    running = np.concatenate([[0], np.cumsum(each_link)])
-                    totals.append(pa.array(running[upto[1:]] - running[upto[:-1]]))
-                plain = [one[n].cast(pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")]
-                yield pa.RecordBatch.from_arrays([one["doc_ids"], *plain, *totals, one["groups"]], result_names)
-
-    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    result_names = [c.split()[0] for c in result.split(", ")]
-    return joined.mapInArrow(sums, result)
+            texts = batch.column("texts")
+            best, count = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("best", "count"))
+            begins = np.flatnonzero(texts.is_valid())
+            for start, end in zip([0, *begins], [*begins, batch.num_rows]):
+                if texts[start].is_valid and end > start:
+                    if block is not None:
+                        yield summed()
+                    block, known = texts[start].as_buffer(), []
+                    start += 1
+                known.append((best[start:end], count[start:end]))
+        if block is not None:
+            yield summed()
+
+    result = ["doc_id", *numbers, "n_best", "count_sum", "groups"]
+    return joined.mapInArrow(sums, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{n} long' for n in result[1:-1])}, groups string")

@@ -20,6 +20,7 @@ import functools
 import heapq
 import itertools
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,6 +38,10 @@ CUT_HERE, CUT_BEFORE_LAST = 1, 2
 BLOCK = 1 << 20
 NONE = 2**31 - 1
 CACHED_BYTES = 80 << 20
+#: The rule for the pieces, in the form that the tokenizer library needs.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: All white space by Unicode, as a class of a regular expression.
+WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 
 def _step(state: int, kind: int) -> tuple[int, int]:
@@ -257,6 +262,31 @@ class ByteBpe:
         return b"".join(out)
 
 
+class LibraryBpe:
+    """Ids of a byte-level BPE vocabulary by the tokenizer library, for operators that work on tokens.
+
+    ``special`` are texts that are tokens by themselves, with their ids.
+    """
+
+    def __init__(self, ranks: bytes, special: dict[str, int] | None = None):
+        special = special or {}
+        rank = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+        self.own = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=rank, special_tokens=special)
+        self.lengths = np.zeros(max(rank.values()) + 1, np.int64)
+        self.lengths[[*rank.values()]] = [*map(len, rank)]
+        names = "|".join(map(re.escape, special)) or "(?!)"
+        self.breaks = re.compile(f"(?<=[{WHITE}])(?=[{WHITE}](?!{names})[^{WHITE}])")
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.own.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        except ValueError:
+            # The library gives up on white space of about a million characters. A piece
+            # begins at the last character of white space before text, so cut there.
+            parts = self.breaks.split(text)
+            return np.concatenate([self.own.encode_to_numpy(p, allowed_special="all") for p in parts]).astype(np.int32)
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*parts, np.empty(0, np.int32)]).astype(np.int32)))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoflow.llm.byte_bpe import ByteBpe
+from thermoflow.llm.byte_bpe import LibraryBpe
 from thermoflow.llm.held import held
 from thermoflow.llm.pieces import text_runs
 from thermoflow.session import scratch_path, write_stage
@@ -205,32 +205,6 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
     return placed.select(*(c for c in pieces.columns if c not in ("task", "nth")), "at.sequence_id", "at.offset")
 
 
-class Encoder:
-    """A byte-level BPE vocabulary of the tokenizers library, special tokens in texts included."""
-
-    def __init__(self, ranks: bytes, special: dict[str, int]):
-        self.bpe, self.special = ByteBpe(ranks), special
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        parts, shape = [], []
-        for text in texts:
-            found = [text]
-            for name in self.special:
-                found = [p for part in found for p in ([part] if part in self.special else _split(part, name))]
-            shape.append(found)
-            parts += [p for p in found if p not in self.special]
-        encoded = self.bpe.encode(parts)
-        for found in shape:
-            ids = [np.array([self.special[p]], np.int32) if p in self.special else next(encoded)[0] for p in found]
-            yield np.concatenate(ids) if len(ids) > 1 else ids[0]
-
-
-def _split(text: str, name: str) -> list[str]:
-    """``text`` cut before and after each ``name``."""
-    parts = text.split(name)
-    return [p for part in parts for p in (part, name)][:-1]
-
-
 def cut_documents(docs: DataFrame, ranks: bytes, special: dict[str, int], end_id: int, size: int, with_ids: bool = True) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), and cut those with more than ``size`` tokens.
 
@@ -245,8 +219,8 @@ def cut_documents(docs: DataFrame, ranks: bytes, special: dict[str, int], end_id
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for rows, texts in text_runs(batches):
             row, start, length, crc, kept = [], [], [], [], []
-            for number, ids in enumerate(held(Encoder, ranks, special).encode(texts)):
-                ids = np.append(ids, end_id).astype("<u4")
+            for number, text in enumerate(texts):
+                ids = np.append(held(LibraryBpe, ranks, special).encode(text), end_id).astype("<u4")
                 at, end = 0, (len(ids) - 1) % size + 1
                 while at < len(ids):
                     row.append(number)
