@@ -32,7 +32,7 @@ from thermoflow.session import scratch_path, write_stage
 
 STEPS = 64
 #: Bytes of text in a block, which many arrays go with while it is aligned.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 GAP = "▁"
 #: A pair of ids is one number: the second id times this, plus the first.
 IDS = 1 << 20
@@ -133,6 +133,14 @@ class Aligner:
             yield spelled(ids[start:end], self.size, ",|;", mark[start:end])
 
 
+def packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes, which shuffle as one small value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     """Align the tokens that two tokenizers give for each text of ``docs`` (doc_id, text).
 
@@ -164,7 +172,7 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
             numbers = (np.diff(upto), np.diff(found["b_upto"]), n_groups, np.diff(found["links_upto"]))
             texts_of_block = pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, numbers), pa.array(digests), links], stored)
             times = np.bincount(pairs.indices, minlength=len(pairs.dictionary)).astype(np.int32)
-            row = [[number], [pairs.dictionary], [times], [texts_of_block.serialize().to_pybytes()]]
+            row = [[number], [pairs.dictionary], [times], [packed(texts_of_block)]]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], ["block", "pairs", "times", "texts"])
             number += 1
 
@@ -189,7 +197,7 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         block, known = None, []
 
         def summed() -> pa.RecordBatch:
-            some = pa.ipc.read_record_batch(block, stored)
+            some = pa.ipc.open_stream(block).read_next_batch()
             links = some.column("links")
             upto, link = links.offsets.to_numpy(), links.values.to_numpy()
             totals = []
