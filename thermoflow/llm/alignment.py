@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.llm.byte_bpe import LibraryBpe
-from thermoflow.llm.held import held
+from thermoflow.llm.held import held, release
 from thermoflow.llm.pieces import spelled, text_runs
 from thermoflow.session import scratch_path, write_stage
 
@@ -175,6 +175,7 @@ def align(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
             row = [[number], [pairs.dictionary], [times], [packed(texts_of_block)]]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], ["block", "pairs", "times", "texts"])
             number += 1
+        release()
 
     types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
     ids = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type

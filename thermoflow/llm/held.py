@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import TaskContext
 
 _held: dict[Callable, tuple[tuple, object, int | None]] = {}
@@ -25,3 +26,13 @@ def held(build: Callable, *args):
         known = args, build(*args), task
     _held[build] = known[0], known[1], task
     return known[1]
+
+
+def release() -> None:
+    """Let go of all that is held, and give free memory back to the system.
+
+    For a task that much other work follows: its idle worker then takes little room.
+    """
+    _held.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
