@@ -39,14 +39,19 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights by repeating or leaving out documents.
 
+    Documents are written in the order of the mix, so that any stretch of the result
+    holds all sources in nearly their shares.
+
     A document comes as often as the mix takes its words, to the nearest whole
     number. Documents without words don't weigh on any source and stay once.
     """
     taken = mixing.words_taken(mixing.mix(docs.select("doc_id", "source", jobs.word_count().alias("size"))))
     times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    copies = taken.select(F.col("doc_id").alias("mixed_id"), times.alias("times")).where("times > 0")
+    copies = taken.select(F.col("doc_id").alias("mixed_id"), times.alias("times"), F.col("size").alias("mixed_size"), "slots").where("times > 0")
     repeated = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    # A document without words has no slot, and goes first.
+    slot = F.explode(F.when(copies["mixed_size"] == 0, F.array(F.lit(-1).cast("long"))).otherwise(F.slice(copies["slots"], 1, copies["times"])))
+    return repeated.select(*(docs[c] for c in docs.columns), slot.alias("mixed_slot")).orderBy("mixed_slot", "doc_id").drop("mixed_slot")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

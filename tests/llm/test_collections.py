@@ -60,6 +60,16 @@ def test_mix_meets_its_targets(spark):
     assert mixing.words_taken(mixing.mix(docs.limit(0))).count() == 0
 
 
+def test_any_stretch_of_a_mix_holds_all_sources(spark):
+    docs = spark.createDataFrame([(i, "abc"[min(i % 10, 2)], 40) for i in range(5000)], "doc_id long, source string, size long")
+    taken = mixing.words_taken(mixing.mix(docs)).collect()
+    in_order = [source for _, source in sorted((slot, r.source) for r in taken for slot in r.slots)]
+    share = {s: in_order.count(s) / len(in_order) for s in "abc"}
+    for start in range(0, len(in_order) - 1000, 500):
+        some = in_order[start : start + 1000]
+        assert all(abs(some.count(s) / 1000 - share[s]) < 0.03 for s in "abc")
+
+
 def test_small_sources_meet_their_targets(spark):
     sizes = [(0, "large", 4_000_000), *((i, f"small{i:03}", 20) for i in range(1, 200))]
     docs = spark.createDataFrame(sizes, "doc_id long, source string, size long")

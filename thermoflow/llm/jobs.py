@@ -117,7 +117,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes = documents(spark, tables_dir).select("doc_id", "source", word_count().alias("size"))
     sizes = write_stage(sizes, scratch_path(spark, "sizes"))
     taken = mixing.words_taken(mixing.mix(sizes))
-    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
 
     Returns at least one row per input row: doc_id, source, size, source_size,
     target, place (of the document in its source), and for each slot that takes
-    part of the document: slot, and words taken. Both are null for a document
+    part of the document: slot, words taken, and turn, how often its source had been used
+    up before. All three are null for a document
     that the mix leaves out. Null sizes count as 0. Reruns give the same mix.
     """
     docs = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
@@ -114,10 +115,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     block = F.explode_outer(F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("block")
     words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
     taken = copies.select("*", block).withColumn("words", words).join(slots, ["part", "block"], "left")
-    return taken.select("doc_id", "source", "size", "source_size", "target", "place", "slot", F.when(F.col("slot").isNotNull(), F.col("words")).alias("words"))
+    return taken.select("doc_id", "source", "size", "source_size", "target", "place", "slot", F.floor(F.col("begin") / F.col("source_size")).alias("turn"), F.when(F.col("slot").isNotNull(), F.col("words")).alias("words"))
 
 
-def words_taken(mixed: DataFrame) -> DataFrame:
-    """One row per document of a mix, with the words ``taken``, repeats counted."""
+def words_taken(mixed: DataFrame, most: float = 2.0) -> DataFrame:
+    """One row per document of a mix, with the words ``taken``, repeats counted.
+
+    ``slots`` has the first slot of each time that the mix takes the document, in order.
+    Documents written in this order are mixed all the way. ``most`` is that of the mix.
+    """
     keys = ["doc_id", "source", "size", "source_size", "target", "place"]
-    return mixed.groupBy(*keys).agg(F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken")).drop("place")
+    return mixed.groupBy(*keys).agg(
+        F.coalesce(F.sum("words"), F.lit(0)).cast("long").alias("taken"),
+        F.array_compact(F.array(*(F.min(F.when(F.col("turn") == n, F.col("slot"))) for n in range(math.ceil(most))))).alias("slots"),
+    ).drop("place")
