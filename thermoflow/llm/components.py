@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     folder = scratch_path(spark, "components")
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = write_stage(links, f"{folder}/links")  # each round reads them several times
     seen = None
     for number in range(1_000_000):
         links = write_stage(_tie_smaller(_tie_larger(links)), f"{folder}/{number}")
