@@ -31,20 +31,24 @@ MAX_TRAINING_TEXTS = 20_000
 #: Words that keep a score of their own, at most: those most clearly toxic.
 MAX_WORDS = 50_000
 PREFIX_LENGTHS = (4, 5, 6, 7)
-#: Weight of the prior against the sample, and standard errors to stay below an estimate.
-PRIOR, CLEAR = 0.01, 1.6
+#: Weight of the prior against the sample, and standard errors to stay below an estimate:
+#: the one-sided 95 % bound of a normal distribution.
+PRIOR, CLEAR = 0.01, 1.645
 #: Words below this are no sign of toxicity; every word without a score counts as OTHER.
 LEAST_SCORE, OTHER = 1.0, -0.01
 WORD = re.compile(r"[^\W_]+")
 RESULT = "score double, passages array<struct<start: int, end: int, score: double>>"
 
 
-def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None) -> dict[str, float]:
+def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None, max_texts: int = MAX_TRAINING_TEXTS, max_words: int = MAX_WORDS) -> dict[str, float]:
     """Word scores from texts and their labels: columns doc_id, text, toxic (0 or 1).
 
     The texts can also come apart, as ``texts`` with doc_id and text. Then only
     those that the scores are fitted on leave their place.
 
+    At most ``max_texts`` different texts are used, chosen by a hash of their ids, and
+    the ``max_words`` words with the highest scores are returned.
+
     Beginnings of words are kept with a final ``*``. Rows with a null in text or
     toxic are left out. Of near-duplicates with the same label, each word counts once.
     If the labels hold no toxic or no clean text, nothing counts as toxic.
@@ -55,7 +59,7 @@ def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None) -> dict
     else:
         usable = texts.where("text is not null").select("doc_id", digest.alias("digest")).join(labelled.select("doc_id", "toxic"), "doc_id")
     different = usable.where("toxic in (0, 1)").groupBy("digest", label).agg(F.min("doc_id").alias("doc_id"))
-    chosen = different.orderBy(F.xxhash64("doc_id"), "doc_id", "digest", "toxic").limit(MAX_TRAINING_TEXTS)
+    chosen = different.orderBy(F.xxhash64("doc_id"), "doc_id", "digest", "toxic").limit(max_texts)
     sample = texts.join(F.broadcast(chosen), "doc_id").where(digest == F.col("digest")).dropDuplicates(["digest", "toxic"])
     sample = sample.select(F.xxhash64("digest").alias("doc_id"), "text", "toxic")
     sample = write_stage(sample, scratch_path(sample.sparkSession, "labelled"))
@@ -82,7 +86,7 @@ def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None) -> dict
         .select("word", "toxic", "clean", (F.log(in_toxic / in_clean) - CLEAR * error).alias("score"))
         .where(F.col("score") > LEAST_SCORE)
         .orderBy(F.desc("score"), "word")
-        .limit(MAX_WORDS)
+        .limit(max_words)
         .collect()
     )
     return {r.word: r.score for r in clear}
@@ -91,10 +95,12 @@ def fit_word_scores(labelled: DataFrame, texts: DataFrame | None = None) -> dict
 def best_passages(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring runs: first and last place, and their sum.
 
-    Each run found so far is kept with the total before and after it. A new one
-    is joined to the nearest earlier run that starts lower, if that gains.
+    Each run found so far is kept with the total before and after it, and with the
+    number of the nearest earlier run that starts lower. A new one is joined to the
+    nearest that starts lower than it does, if that gains. The kept numbers lead there
+    without a look at the runs between, so the work grows with the length only.
     """
-    runs: list[tuple[int, int, float, float]] = []
+    runs: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
@@ -104,15 +110,15 @@ def best_passages(scores: list[float]) -> list[tuple[int, int, float]]:
         j = len(runs) - 1
         while j >= 0:
             if runs[j][2] >= low:
-                j -= 1
+                j = runs[j][4]
             elif runs[j][3] >= total:
                 break
             else:
-                first, low = runs[j][0], runs[j][2]
+                first, _, low, _, lower = runs[j]
                 del runs[j:]
-                j -= 1
-        runs.append((first, i, low, total))
-    return [(a, b, after - low) for a, b, low, after in runs]
+                j = lower
+        runs.append((first, i, low, total, j))
+    return [(a, b, after - low) for a, b, low, after, _ in runs]
 
 
 class ToxicityScorer:
