@@ -41,6 +41,18 @@ def test_a_name_alone_does_not_lose_the_article():
     assert html_text.main_text(f"<article>{body}</article>{comments}") == "\n".join(text)
 
 
+def test_short_pages_keep_their_text():
+    assert html_text.main_text("<p>Hello</p>") == "Hello"
+    assert html_text.main_text("<nav><a>Home</a></nav><h1>Hi</h1><footer>Imprint</footer>") == "Hi"
+    assert html_text.main_text('<nav><a>Home</a></nav><p><a href="/a">The only paragraph</a></p>') == "The only paragraph"
+
+
+def test_stray_closing_tags_close_nothing():
+    n = 20_000  # a search through all open elements for each would take minutes
+    page = "<div>" * n + "</section>" * n + "<p>Text of the page.</p>" + "</div>" * 2 * n
+    assert html_text.main_text(page) == "Text of the page."
+
+
 def test_cut_is_a_minimum():
     rng = random.Random(3)
     for _ in range(200):
@@ -156,6 +168,6 @@ def test_texts_on_both_sides_of_a_length_limit_are_compared():
     for limit, least in ((64, 0.8), (16, 0.6)):
         text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=limit + 1))
         prints = fingerprints.fingerprint(text), fingerprints.fingerprint(text[:-2])
-        assert fingerprints.texts_alike(text, text[:-2], *prints) > least
-        assert fingerprints.texts_alike(text[:-2], text, *prints[::-1]) > least
-    assert fingerprints.texts_alike("", text, "", prints[0]) == 0
+        assert fingerprints.likeness(*prints) > least
+        assert fingerprints.likeness(*prints[::-1]) > least
+    assert fingerprints.likeness("", prints[0]) == 0

@@ -18,8 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Characters of an anchor by the least length of a text. Inner runs are half as long.
-LENGTHS = ((64, 16), (16, 4), (2, 2))
+#: Characters of an anchor by the least length of a text. Inner runs are half as long; a single
+#: character is an anchor as it is.
+LENGTHS = ((64, 16), (16, 4), (2, 2), (1, 1))
+#: Shorter texts keep anchors of all lengths that they have room for.
+LONG = 128
 KEPT = 64
 BLOCK = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio, made odd
@@ -61,35 +64,34 @@ def anchors(codes: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def anchor_size(n_chars: int) -> int:
-    """Characters of an anchor in a text of this length; 0 if it is too short for any."""
-    return next((size for least, size in LENGTHS if n_chars >= least), 0)
-
-
-def fingerprint(text: str, size: int | None = None) -> str:
+def fingerprint(text: str) -> str:
     """Up to KEPT anchors of a text, eight hex digits each, in text order.
 
-    Of equal anchors the first counts. Anchors have ``size`` characters, or as
-    many as suit the text. With size 0, each character is its own anchor; an
-    empty text has an empty fingerprint.
+    Of equal anchors the first counts. Anchors of different lengths never match. So
+    that texts on either side of a limit can be compared, one of under LONG characters
+    has a part for each length of anchors, longest first, with a dot between. An empty
+    text has an empty fingerprint.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    size = anchor_size(len(codes)) if size is None else size
-    found = anchors(codes, size) if size else codes
-    values, places = np.unique(found, return_index=True)
-    return "".join(f"{v:08x}" for v in found[np.sort(places[:KEPT])].tolist())
+    parts = []
+    for least, size in LENGTHS[: 1 if len(codes) >= LONG else None] if text else ():
+        found = codes if size == 1 else anchors(codes, size) if len(codes) >= least else codes[:0]
+        values, places = np.unique(found, return_index=True)
+        parts.append("".join(f"{v:08x}" for v in found[np.sort(places[:KEPT])].tolist()))
+    return ".".join(parts)
 
 
 def likeness(a: str, b: str) -> float:
     """From 0 to 1: the share of anchors that two fingerprints have in common.
 
-    Only anchors below both cut-offs are compared, since above them one side may
-    have dropped what the other kept; of the common ones, the longest row in the
-    same order counts. Two empty fingerprints are equal.
+    The longest anchors that both have are compared. Of these only the ones below both
+    cut-offs count, since above them one side may have dropped what the other kept; of the
+    common ones, the longest row in the same order counts. Two empty fingerprints are equal.
     """
     if a == b:
         return 1.0
-    x, y = ([f[i : i + 8] for i in range(0, len(f), 8)] for f in (a, b))
+    both = next(((x, y) for x, y in zip(a.split("."), b.split(".")) if x and y), ("", ""))
+    x, y = ([f[i : i + 8] for i in range(0, len(f), 8)] for f in both)
     cut = min((max(f) for f in (x, y) if len(f) == KEPT), default="g")
     x, y = [v for v in x if v <= cut], [v for v in y if v <= cut]
     place = {v: i for i, v in enumerate(y)}
@@ -100,19 +102,6 @@ def likeness(a: str, b: str) -> float:
     return len(ends) / max(1, len({*x, *y}))
 
 
-def texts_alike(a: str, b: str, print_a: str, print_b: str) -> float:
-    """The likeness of two texts, given their fingerprints.
-
-    Anchors of different lengths never match, so if the texts' own differ, both
-    are compared by those of the shorter text.
-    """
-    size_a, size_b = anchor_size(len(a)), anchor_size(len(b))
-    if a and b and size_a != size_b:
-        size = min(size_a, size_b)
-        print_a, print_b = (p if s == size else fingerprint(t, size) for t, p, s in ((a, print_a, size_a), (b, print_b, size_b)))
-    return likeness(print_a, print_b)
-
-
 def compare_with_next(docs: DataFrame, rows_per_range: int = 20_000) -> DataFrame:
     """Fingerprint every document of ``docs`` (doc_id, text), and an edited copy.
 
@@ -161,7 +150,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 edited = last_text[: len(last_text) - half] + text[:half]
                 changed = fingerprint(edited)
                 digest = hashlib.sha256(edited.encode()).hexdigest()
-                near = texts_alike(last_text, edited, last_print, changed), texts_alike(last_text, text, last_print, own)
+                near = likeness(last_print, changed), likeness(last_print, own)
                 out.append((last_id, len(last_text), digest, last_print, changed, *near))
             last = None if head else (doc_id, text, own)
         if out:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -43,7 +43,7 @@ ASIDE_NAMES = re.compile(
 HEADER_NAMES = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?:$|[^a-z])", re.I)
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|content|post|entry|story|main)(?:$|[^a-z])", re.I)
-#: Scores: of a place beside the text or in it, of 100 characters, of links only.
+#: Scores: of a place beside the text or in it, of 100 characters (or of the longest block, if that is shorter), of links only.
 ASIDE, MAIN, LONG, LINKS, PLAIN = -6.0, 3.0, 1.0, -3.0, -0.1
 NEIGHBOURS, SIBLINGS = 0.3, 0.5
 #: How much text elsewhere, against that inside, makes a name count, and the share that counts if another name speaks for content.
@@ -54,7 +54,8 @@ ELSEWHERE, MIXED = 3.0, 0.3
 class Block:
     text: str
     parent: int
-    score: float
+    linked: float  # share of it that is in links
+    score: float = 0.0
 
 
 @dataclass
@@ -70,6 +71,7 @@ def read_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     containers = [Container("", "", 0)]
     stack = [0]  # numbers of open containers
+    n_open = Counter({"": 1})  # how many of them each tag has
     pieces: list[str] = []
     linked = 0
     in_link = False
@@ -78,10 +80,8 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            size = len(text)
-            score = PLAIN + LONG * min(size, 200) / 100 + LINKS * min(1.0, linked / size)
-            blocks.append(Block(text, stack[-1], score))
-            containers[stack[-1]].size += max(0, size - linked)
+            blocks.append(Block(text, stack[-1], min(1.0, linked / len(text))))
+            containers[stack[-1]].size += max(0, len(text) - linked)
         pieces.clear()
         linked = 0
 
@@ -103,13 +103,20 @@ def read_blocks(page: str) -> list[Block]:
             if not part["close"]:
                 containers.append(Container(tag, part["attributes"], stack[-1]))
                 stack.append(len(containers) - 1)
-            elif any(tag == containers[i].tag for i in stack):
-                while containers[stack.pop()].tag != tag:
-                    pass
+                n_open[tag] += 1
+            elif n_open[tag]:
+                closed = None
+                while closed != tag:
+                    closed = containers[stack.pop()].tag
+                    n_open[closed] -= 1
     close_block()
     places = _places(containers)
+    # A page of short lines, or of links, is judged by what it has.
+    likely = [b for b in blocks if places[b.parent] >= 0]
+    long = min(100, max((len(b.text) for b in likely), default=100))
+    links = LINKS if any(b.linked < 1 for b in likely) else 0.0
     for block in blocks:
-        block.score += places[block.parent]
+        block.score = places[block.parent] + PLAIN + LONG * min(len(block.text) / long, 2.0) + links * block.linked
     return blocks
 
 
