@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from thermoflow import schemas
+from thermoflow.session import scratch_path
 
 OM, WA, TM = schemas.OPEN_METEO, schemas.WEATHERAPI, schemas.TOMORROW
 
@@ -57,3 +58,13 @@ def golden_rows():
 
 def frame(spark, rows):
     return spark.createDataFrame(rows, schemas.PAYLOADS)
+
+
+def write_tables(spark, payloads, readings, locations, **others):
+    """A folder of tables with the given rows; tables not named are empty."""
+    root = scratch_path(spark, "tables")
+    rows = dict.fromkeys(("fact_readings", "area_keys", "people", "relayed_payloads"), [])
+    rows |= {"payloads": payloads, "readings": readings, "locations": locations} | others
+    for name, some in rows.items():
+        spark.createDataFrame(some, schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
+    return root

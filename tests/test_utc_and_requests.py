@@ -6,11 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.payload_rows import OM, POLL1_AT, TM, WA, frame, payload
+from tests.payload_rows import OM, POLL1_AT, TM, WA, frame, payload, write_tables
 from thermoflow import jobs, schemas
 from thermoflow.functions.timekeys import record_id, to_utc
 from thermoflow.operators import forecasts, keyfilter, loads
-from thermoflow.session import scratch_path
 from thermoflow.sources import feeds, landing
 
 
@@ -80,14 +79,6 @@ def test_keys_are_sent_but_never_land(spark):
     assert sum("key=***" in r.error for r in landed) == 8 and not any("made-up" in r.error for r in landed)
 
 
-def write_tables(spark, payloads, readings, locations):
-    root = scratch_path(spark, "tables")
-    tables = {"payloads": payloads, "readings": readings, "fact_readings": [], "area_keys": [], "people": [], "locations": locations}
-    for name, rows in tables.items():
-        spark.createDataFrame(rows, schemas.TABLES[name]).write.parquet(f"{root}/{name}.parquet")
-    return root
-
-
 def test_requests_are_answered_and_loaded(spark):
     day = dt.date(2025, 3, 30)
     history = {"forecast": {"forecastday": [{"hour": [{"time": f"2025-03-30 {h:02}:00", "temp_c": h} for h in range(24)]}]}}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
-from thermoflow.operators import batch_reports, forecasts, loads, marts, polls, reports
+from thermoflow.operators import batch_reports, forecasts, loads, marts, places, polls, reports, series
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
@@ -403,8 +403,8 @@ def fetch_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     payloads = _payloads(spark, tables_dir)
     days = payloads.groupBy(F.col("area").alias("polled")).agg(F.max("fetched_at").cast("date").alias("as_of"))
-    places = read_table(spark, tables_dir, "locations").join(days, F.col("area") == F.col("polled"))
-    requests = landing.with_ids(landing.lookback_requests(places, F.col("as_of")), "rehearsal")
+    polled = read_table(spark, tables_dir, "locations").join(days, F.col("area") == F.col("polled"))
+    requests = landing.with_ids(landing.lookback_requests(polled, F.col("as_of")), "rehearsal")
     landed = _land(spark, landing.replay(requests, payloads))
     wh = seeded_warehouse(spark, tables_dir)
     added = hourly.load_raw(wh, landed.select(*schemas.PAYLOADS.fieldNames()))
@@ -473,6 +473,56 @@ def migrate_stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("raw")
 
 
+def gap_free_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An unbroken hourly series in UTC for each place, from all feeds."""
+    return series.gap_free_series(polls.earliest_poll_rows(_utc_rows(spark, tables_dir)))
+
+
+def blend_forecasts(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """One forecast a place and hour out of both forecasting feeds.
+
+    Payloads fetched before ``cutoff`` teach how the feeds err, later ones are blended. By
+    default it is the start of the month of the latest payload.
+    """
+    if cutoff is None:
+        latest = _payloads(spark, tables_dir).agg(F.max("fetched_at")).first()[0] or dt.datetime(1970, 1, 1)
+        cutoff = latest.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return forecasts.blend_forecasts(_utc_rows(spark, tables_dir), cutoff)
+
+
+def restate_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a load of all payloads, each mean beside the one that the last delivered values give."""
+    wh = seeded_warehouse(spark, tables_dir, tables=("raw",))
+    hourly.load_raw(wh, _payloads(spark, tables_dir))
+    return marts.restate_marts(wh.read("raw"), union_feeds(spark, tables_dir))
+
+
+def salvage_failed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a load, add the good hours of failed polls and of relayed payloads; return those added."""
+    wh = seeded_warehouse(spark, tables_dir)
+    hourly.load_raw(wh, _payloads(spark, tables_dir))
+    sound = [
+        feeds.sound_rows(materialize(feeds.validated_payloads(read_table(spark, tables_dir, name)).drop("body"))).withColumn("landing", F.lit(turn))
+        for turn, name in enumerate(("payloads", "relayed_payloads"))
+    ]
+    added = hourly.load_rows(wh, loads.first_delivered(sound[0].unionByName(sound[1])))
+    hourly.complete_downstream(wh)
+    return added
+
+
+def merge_respelled_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a load, bring all spellings of a place under one name in every table; return the raw one."""
+    old = seeded_warehouse(spark, tables_dir)
+    hourly.hourly_load(old, _payloads(spark, tables_dir))
+    names = materialize(places.place_names(old.read("raw")))
+    wh = Warehouse(spark, scratch_path(spark, "merged-warehouse"))
+    wh.append("raw", places.merge_places(old.read("raw"), names))
+    wh.append("fact", places.merge_places(old.read("fact"), names))
+    wh.append("dim_area", places.merge_area_keys(old.read("dim_area"), names))
+    wh.publish_marts(marts.mart_state(wh.read("raw")))
+    return wh.read("raw")
+
+
 # In-process database used when no external one is configured. It lives in
 # the Spark driver's JVM, so it only serves single-JVM (local) sessions.
 LOCAL_DATABASE_URL = "jdbc:derby:memory:thermoflow_marts;create=true"

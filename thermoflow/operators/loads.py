@@ -60,17 +60,31 @@ def _max_key(table: DataFrame, key: str) -> int:
     return int(table.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
 
 
+def rekey_rows(stored: DataFrame) -> DataFrame:
+    """Stored rows with ids made from the row itself, each id once.
+
+    Of rows that share an id then, the one stored first stays whole; of equally old
+    ones, that with the smaller old id.
+    """
+    row = F.struct("created_at", F.col("id").alias("old_id"), "datetime", "temperature", "area", "source")
+    key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
+    kept = stored.groupBy(key.alias("id")).agg(F.min(row).alias("row"))
+    return kept.select("id", *(f"row.{c}" for c in schemas.OBS_COLUMNS if c != "id"))
+
+
 def migrate_rows(stored: DataFrame) -> DataFrame:
     """Stored rows under today's rules: ids made from the row itself, null for NaN.
 
     Older loaders wrote ids from another time spelling, which let the same hour in
-    twice. Of rows that share an id now, the one stored first stays whole; of equally old
-    ones, that with the smaller old id. Migrated rows pass unchanged.
+    twice. Migrated rows pass unchanged.
     """
-    number = F.when(~F.isnan("temperature"), F.col("temperature")).alias("temperature")
-    row = F.struct("created_at", F.col("id").alias("old_id"), "datetime", number, "area", "source")
-    key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
-    kept = stored.groupBy(key.alias("id")).agg(F.min(row).alias("row"))
+    return rekey_rows(stored.withColumn("temperature", F.when(~F.isnan("temperature"), F.col("temperature"))))
+
+
+def first_delivered(rows: DataFrame) -> DataFrame:
+    """One flattened row an id: the earliest, then by ``landing``, payload and position."""
+    row = F.struct("created_at", "landing", "payload_id", "position", "datetime", "temperature", "area", "source")
+    kept = rows.groupBy("id").agg(F.min(row).alias("row"))
     return kept.select("id", *(f"row.{c}" for c in schemas.OBS_COLUMNS if c != "id"))
 
 

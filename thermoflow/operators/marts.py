@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from thermoflow.functions.calendar import (
     GRAINS,
     calendar_date,
+    is_number,
     month_start,
     period_start,
     wall_clock_literal,
@@ -193,6 +194,29 @@ def changed_periods(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def restate_marts(raw: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What each mean would be if the last value delivered for an hour counted, not the first.
+
+    ``delivered`` are the flattened rows of all accepted payloads. A stored value is
+    restated by the latest number delivered under its id after it was stored.
+    ``n_restated`` counts the values of a period that differ by that.
+    """
+    last = F.max(F.struct("created_at", "payload_id", "position", "temperature"))
+    latest = delivered.where(is_number(F.col("temperature"))).groupBy("id").agg(last.alias("last"))
+    later = F.col("last.created_at") > F.col("created_at")
+    values = raw.join(latest, "id", "left").select(
+        "area",
+        F.col("temperature").alias("stored"),
+        F.when(later, F.col("last.temperature")).otherwise(F.col("temperature")).alias("restated"),
+        F.inline(_periods(calendar_date(F.col("datetime")))),
+    )
+    return values.groupBy("grain", "period_start", "area").agg(
+        F.avg("stored").alias("stored_avg"),
+        F.avg("restated").alias("restated_avg"),
+        F.count_if(~F.col("stored").eqNullSafe(F.col("restated"))).alias("n_restated"),
+    )
+
+
 # Plain SQL stating what each single-grain mart returns, over a ``readings``
 # table; used to test the DataFrame plans above.
 MART_DAILY_SQL = """

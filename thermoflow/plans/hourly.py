@@ -138,6 +138,21 @@ def finish_loads(wh: Warehouse, resumed: bool = True) -> list[int]:
     return begun
 
 
+def load_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Append rows to raw that come from no poll, if their ids aren't stored; return those added.
+
+    They are recorded like those of any load, so a stop loses and doubles none, and the
+    marts add them. ``rows`` have each id once.
+    """
+    wh.create_if_absent(*WAREHOUSE_TABLES)
+    finish_loads(wh)
+    rows = write_stage(rows.select(*TABLES["raw"].fieldNames()), scratch_path(wh.spark, "rows"))
+    stored = may_match(wh.read("raw").select("id"), rows, "id")
+    nothing = {name: wh.spark.createDataFrame([], TABLES[name]) for name in RECORDED}
+    record_load(wh, nothing | {"raw": rows.join(stored, "id", "left_anti")})
+    return _recorded(wh, "raw", finish_loads(wh, resumed=False))
+
+
 def complete_downstream(wh: Warehouse, rebuild_marts: bool = False) -> None:
     """Bring fact, dimension and marts level with the raw table.
 

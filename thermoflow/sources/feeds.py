@@ -273,6 +273,19 @@ def flatten(validated: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def sound_rows(validated: DataFrame) -> DataFrame:
+    """The rows that :func:`flatten` gives, and the good ones of payloads with bad elements.
+
+    Payloads rejected for anything but single elements give nothing, since their times and
+    temperatures may not belong together.
+    """
+    usable = F.col("reason").isNull() | F.col("reason").isin("bad_time", "bad_value")
+    # An element without a time gets no id, by which it is left out below.
+    checked = F.transform("elements", lambda e: e.withField("datetime", F.when(e["temp_ok"], e["datetime"])))
+    sound = validated.withColumns({"elements": F.when(usable, checked), "reason": F.lit(None).cast("string")})
+    return flatten(sound).where(F.col("id").isNotNull())
+
+
 def _feed(payloads: DataFrame, source: str) -> DataFrame:
     rows = flatten(validated_payloads(payloads.where(F.col("source") == source)))
     return rows.select(*FLAT_COLUMNS)
