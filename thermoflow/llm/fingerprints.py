@@ -114,9 +114,8 @@ def compare_with_next(docs: DataFrame, rows_per_range: int = 20_000) -> DataFram
     document of the range after it, so only those travel twice.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spark = docs.sparkSession
-    n = docs.count() // rows_per_range + spark.sparkContext.defaultParallelism * 2
-    bounds = np.unique(docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n)).astype(np.int64)
+    parallel = docs.sparkSession.sparkContext.defaultParallelism * 2
+    bounds = _range_bounds(docs, max(1, min(rows_per_range, docs.count() // parallel)))
 
     @F.arrow_udf("int")
     def range_of(doc_ids: pa.Array) -> pa.Array:
@@ -127,15 +126,32 @@ def compare_with_next(docs: DataFrame, rows_per_range: int = 20_000) -> DataFram
     in_turn = Window.orderBy("range")
     before = F.coalesce(F.lag("range").over(in_turn), F.max("range").over(Window.partitionBy()))
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id")).select("doc_id", before.alias("range"))
-    if n < 1_000_000:  # a few MB at most, so that only the texts needed leave their place
+    if len(bounds) < 1_000_000:  # a few MB at most, so that only the texts needed leave their place
         firsts = F.broadcast(firsts)
     heads = docs.join(firsts, "doc_id").groupBy("doc_id", "range").agg(F.min("text").alias("text"))
     own = docs.select("doc_id", "text", range_of("doc_id").alias("range"), F.lit(False).alias("head"))
     dealt = own.unionByName(heads.withColumn("head", F.lit(True)))
-    in_order = dealt.repartition("range").sortWithinPartitions("range", "head", "doc_id", "text")
+    in_order = dealt.repartitionById(len(bounds) + 1, F.col("range")).sortWithinPartitions("range", "head", "doc_id", "text")
     return in_order.mapInArrow(_compare_neighbours, RESULT)
 
 
+def _range_bounds(docs: DataFrame, rows: int) -> np.ndarray:
+    """Where ranges of about ``rows`` documents begin, but for the first: every so many ids in order.
+
+    Spark sorts the ids; only one for each range comes to the driver.
+    """
+
+    def every_so_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch in batches:
+            at = pa.array(range(-seen % rows, batch.num_rows, rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at)], ["doc_id"])
+            seen += batch.num_rows
+
+    ids = docs.select(F.col("doc_id").cast("long")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return np.unique(np.array([r.doc_id for r in ids.mapInArrow(every_so_many, "doc_id long").collect()], np.int64))[1:]
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in RESULT.split(", ")]
     last = None  # the document whose next one is still to come

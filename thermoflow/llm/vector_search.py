@@ -114,6 +114,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, groups: int | None = None)
     asked = vectors.where(is_query).mapInArrow(_packed(QUERY_BLOCK), "ids array<long>, vectors array<array<long>>")
     asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     dealt = blocks.withColumn("group", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(groups)).cast("int"))
+    # With their number given, the groups stay apart however few bytes they have.
+    dealt, asked = dealt.repartition(groups, "group"), asked.repartition(groups, "group")
     found = dealt.join(asked, "group").drop("group").mapInArrow(_search(k), FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
