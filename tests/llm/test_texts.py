@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 import re
@@ -171,3 +172,21 @@ def test_texts_on_both_sides_of_a_length_limit_are_compared():
         assert fingerprints.likeness(*prints) > least
         assert fingerprints.likeness(*prints[::-1]) > least
     assert fingerprints.likeness("", prints[0]) == 0
+
+
+def test_next_documents_equal_a_plain_loop(spark):
+    rng = random.Random(8)
+    ids = rng.sample(range(-500, 5_000), 300)
+    docs = sorted((i, rng.choice([None, "", "é" * rng.randrange(5), "".join(rng.choices("ab c\n", k=rng.randrange(200)))])) for i in ids)
+    expected = {}
+    for (i, text), (_, following) in zip(docs, docs[1:] + docs[:1]):
+        text, following = text or "", following or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        expected[i] = (len(text), hashlib.sha256(edited.encode()).hexdigest(), *map(fingerprints.fingerprint, (text, edited)))
+    rng.shuffle(docs)
+    frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, range string")
+    for rows in (1, 7, 20_000):
+        found = fingerprints.compare_with_next(frame, rows_per_range=rows).collect()
+        assert len(found) == len(docs)
+        assert {r.doc_id: (r.n_chars, r.edited_sha256, r.fingerprint, r.edited_fingerprint) for r in found} == expected
