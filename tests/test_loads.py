@@ -216,7 +216,7 @@ def test_a_load_may_stop_after_any_write(spark, monkeypatch):
             assert sorted(map(tuple, wh.read(name).collect()), key=str) == (rows if writes else [])
 
 
-def test_marts_add_late_rows_without_reading_history(spark, monkeypatch):
+def test_fact_and_marts_add_late_rows_without_reading_history(spark, monkeypatch):
     wh = empty_warehouse(spark)
     rows = golden_rows()
     hourly.hourly_load(wh, frame(spark, rows[:3]))
@@ -224,7 +224,23 @@ def test_marts_add_late_rows_without_reading_history(spark, monkeypatch):
     hourly.load_raw(wh, frame(spark, [*rows, payload(8, 8, OM, late, POLL2_AT)]))
     raw = wh.read("raw")
     monkeypatch.setattr(wh, "read", lambda name, read=wh.read: read(name) if name != "raw" else pytest.fail("read all history"))
-    hourly.add_loads_to_marts(wh)
+    hourly.complete_downstream(wh)
+    assert sorted(wh.read("fact").collect()) == sorted(raw.collect()) and raw.count() == 10
     found = {(r.grain, r.period_start, r.area): r.avg_temperature for r in wh.current_marts().collect()}
     expected = {(r.grain, r.period_start, r.area): r.avg_temperature for r in marts.mart_grains(raw).collect()}
     assert found == pytest.approx(expected)
+
+
+def test_reads_of_some_days_open_their_months_only(spark):
+    wh = empty_warehouse(spark)
+    hours = [dt.datetime(2024, 12, 31, 23), dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 1)]
+    rows = spark.createDataFrame([(str(i), h, float(i), "a", OM, h) for i, h in enumerate(hours)], TABLES["raw"])
+    wh.append("raw", rows.limit(0))
+    assert wh.read("raw").count() == 0
+    rows.write.mode("append").parquet(wh.path("raw"))  # as warehouses did before they kept months apart
+    wh.append("raw", rows.withColumn("id", F.concat("id", F.lit("m"))))
+    assert wh.read("raw").count() == 8
+    january = (dt.date(2025, 1, 1), dt.date(2025, 1, 31))
+    assert sorted(r.id for r in wh.read("raw", january).collect()) == ["1", "1m", "2", "2m"]
+    opened = {r.month for r in wh.stored("raw", january).select(F.regexp_extract(F.input_file_name(), "month=([0-9-]+)", 1).alias("month")).collect()}
+    assert opened == {"", "2025-01-01"}

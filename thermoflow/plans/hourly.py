@@ -3,27 +3,25 @@
 Every step is safe to repeat. What a load is going to write (rows, poll outcomes,
 rejected and judged payloads) is recorded before any table changes. A load that
 stopped is finished from its record before the next one is planned, so no poll is
-judged twice on half-changed tables. Fact table and dimension are derived from the raw
-table as it stands. The marts add the rows of the loads that they don't cover yet.
+judged twice on half-changed tables. Fact table, dimension and marts add the rows of the
+loads that they don't cover yet, so the work of a load follows its new rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
-from thermoflow.functions.calendar import wall_clock_literal
 from thermoflow.operators import loads, marts, polls
 from thermoflow.operators.keyfilter import may_match
 from thermoflow.plans.warehouse import TABLES, Warehouse
 from thermoflow.session import materialize, scratch_path, write_stage
 from thermoflow.sources import feeds
 
-WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads", "quarantine", "load_log", "mart_log")
+WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads", "quarantine", "load_log", "mart_log", "downstream_log")
 
 # The tables that a load record fills, in the order of writing, and what tells their rows apart.
 RECORDED = {"raw": ["id"], "quarantine": ["payload_id"], "poll_outcomes": ["poll_id", "run_at"], "judged_payloads": ["payload_id"]}
@@ -153,27 +151,29 @@ def load_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     return _recorded(wh, "raw", finish_loads(wh, resumed=False))
 
 
-def complete_downstream(wh: Warehouse, rebuild_marts: bool = False) -> None:
+def complete_downstream(wh: Warehouse, in_full: bool = False) -> None:
     """Bring fact, dimension and marts level with the raw table.
 
-    Fact table and dimension get what the raw table as it stands has more, so this also
-    finishes a run that stopped after its raw append. Marts must be rebuilt if the raw
-    table changed otherwise than by loads.
+    Fact table and dimension get what the loads since they were last level have added.
+    The first time, and ``in_full``, they are compared with the whole raw table, which
+    also finishes runs of other loaders that stopped after their raw append. That is
+    needed, and marts must be rebuilt, if the raw table changed otherwise than by loads.
     """
     wh.create_if_absent(*WAREHOUSE_TABLES)
-    raw = wh.read("raw")
-    new_fact = write_stage(
-        loads.load_fact(raw, wh.read("fact")), scratch_path(wh.spark, "fact-stage")
-    )
-    if not new_fact.isEmpty():
-        wh.append("fact", new_fact)
-    new_dim = write_stage(
-        loads.new_dim_areas(raw, wh.read("dim_area")), scratch_path(wh.spark, "dim-stage")
-    )
-    if not new_dim.isEmpty():
-        wh.append("dim_area", new_dim)
-    if rebuild_marts:
-        wh.publish_marts(marts.mart_state(raw))
+    level, upto = wh.last_load(), None if in_full else wh.downstream_upto()
+    new = [] if upto is None else wh.loads_since(upto)
+    if upto is None or new:
+        raw = wh.read("raw") if upto is None else _recorded(wh, "raw", new)
+        fact = wh.read("fact") if upto is None else may_match(wh.read("fact"), raw, "id")
+        new_fact = write_stage(loads.load_fact(raw, fact), scratch_path(wh.spark, "fact-stage"))
+        if not new_fact.isEmpty():
+            wh.append("fact", new_fact)
+        new_dim = write_stage(loads.new_dim_areas(raw, wh.read("dim_area")), scratch_path(wh.spark, "dim-stage"))
+        if not new_dim.isEmpty():
+            wh.append("dim_area", new_dim)
+        wh.append("downstream_log", wh.spark.createDataFrame([(level,)], "upto_load long"))
+    if in_full:
+        wh.publish_marts(marts.mart_state(wh.read("raw")))
     else:
         add_loads_to_marts(wh)
 
@@ -189,8 +189,7 @@ def add_loads_to_marts(wh: Warehouse) -> None:
     if upto is None:
         wh.publish_marts(marts.mart_state(wh.read("raw")))
         return
-    later = wh.read("load_log").where(F.col("finished") & (F.col("load") > upto)).select("load").distinct()
-    new = sorted(r.load for r in later.collect())  # a row for each load since the last refresh
+    new = wh.loads_since(upto)
     if new:
         added = marts.mart_state(_recorded(wh, "raw", new))
         wh.publish_marts(marts.add_states(wh.current_mart_state(), added), new[-1])
@@ -201,7 +200,7 @@ def update_marts(wh: Warehouse, added: DataFrame) -> None:
 
     The touched ``(grain, period_start, area)`` keys come from the added rows
     (small); their means are recomputed over the raw rows of those whole
-    periods only (a time-range filter that reaches the Parquet scan), and
+    periods only (of appended rows, the files of these months), and
     every other period is carried over from the current snapshot. A stream
     therefore does work in proportion to what it adds, not to all history.
     Before the first snapshot, or after loads it doesn't cover, the marts are built
@@ -216,11 +215,7 @@ def update_marts(wh: Warehouse, added: DataFrame) -> None:
     lo, hi = marts.touched_bounds(span[0].date(), span[1].date())
     keys = ["grain", "period_start", "area"]
     touched = materialize(marts.mart_grains(added).select(*keys).distinct())
-    raw = wh.read("raw").where(
-        (F.col("datetime") >= wall_clock_literal(lo))
-        & (F.col("datetime") < wall_clock_literal(hi + dt.timedelta(days=1)))
-    )
-    fresh = marts.mart_state(raw).join(touched, keys, "left_semi")
+    fresh = marts.mart_state(wh.read("raw", (lo, hi))).join(touched, keys, "left_semi")
     kept = wh.current_mart_state().join(touched, keys, "left_anti")
     wh.publish_marts(kept.unionByName(fresh))
 

@@ -3,8 +3,9 @@
 Each table is a folder of Parquet files, optionally on top of a read-only
 seed location holding earlier loads (for example an existing raw table), so a
 warehouse can continue from stored history without copying it. Appends add
-files to the warehouse's own folder. Only rows that a stream added are replaced,
-by day of arrival, when polls turn up out of order.
+files to the warehouse's own folder; those of the raw and the fact table are kept by
+month, so that a read of some days opens the files of their months only. Only rows that
+a stream added are replaced, by day of arrival, when polls turn up out of order.
 
 Marts are published as snapshots: every refresh writes all three grains in
 one job to a new ``version=N`` folder and then appends ``N`` to a small
@@ -32,6 +33,7 @@ from pyspark.sql.types import (
 )
 
 from thermoflow import schemas
+from thermoflow.functions.calendar import wall_clock_literal
 from thermoflow.operators.marts import MART_COLUMNS
 
 MARTS = StructType(
@@ -80,6 +82,9 @@ MART_LOG = StructType(
     [StructField("version", LongType()), StructField("committed_at", TimestampNTZType()), StructField("upto_load", LongType())]
 )
 
+# The last load whose rows are in the fact table and the dimension.
+DOWNSTREAM_LOG = StructType([StructField("upto_load", LongType())])
+
 TABLES = {
     "raw": schemas.OBSERVATIONS,
     "fact": schemas.OBSERVATIONS,
@@ -90,8 +95,12 @@ TABLES = {
     "people": schemas.PEOPLE,
     "load_log": LOAD_LOG,
     "mart_log": MART_LOG,
+    "downstream_log": DOWNSTREAM_LOG,
 }
 
+# Tables whose appended rows are kept by the month of their hour.
+BY_MONTH = ("raw", "fact")
+
 
 class Warehouse:
     """Named Parquet tables under one root folder, with optional seeds."""
@@ -106,7 +115,7 @@ class Warehouse:
 
     def _exists(self, path: str) -> bool:
         try:
-            self.spark.read.parquet(path).schema
+            self.spark.read.schema("found string").parquet(path)  # with a schema given, no file is opened
             return True
         except AnalysisException:
             return False
@@ -118,25 +127,48 @@ class Warehouse:
                 schema = TABLES[name]
                 self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table, with the rows that a stream keeps by day."""
-        stored = self.stored(name)
-        return stored.unionByName(self.streamed(name).drop("day")) if self._exists(self._days(name)) else stored
+    def read(self, name: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        """The whole table, with the rows that a stream keeps by day.
 
-    def stored(self, name: str) -> DataFrame:
-        """The table's seed location (if any) and the rows appended to it."""
+        With ``days``, only rows with an hour from the first to the last of them.
+        """
+        rows = self.stored(name, days)
+        if self._exists(self._days(name)):
+            rows = rows.unionByName(self.streamed(name).drop("day"))
+        if days:
+            end = days[1] + dt.timedelta(days=1)
+            rows = rows.where((F.col("datetime") >= wall_clock_literal(days[0])) & (F.col("datetime") < wall_clock_literal(end)))
+        return rows
+
+    def stored(self, name: str, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        """The table's seed location (if any) and the rows appended to it.
+
+        With ``days``, appended rows of months without any of them are left out.
+        """
         schema = TABLES[name]
         self.create_if_absent(name)
         paths = [self.path(name)]
         if name in self.seeds:
             paths.insert(0, self.seeds[name])
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        if name not in BY_MONTH or not self._exists(self._months(name)):
+            return rows
+        appended = self.spark.read.schema(StructType([*schema.fields, StructField("month", DateType())])).parquet(self._months(name))
+        if days:
+            appended = appended.where(F.col("month").between(days[0].replace(day=1), days[1]))
+        return rows.unionByName(appended.drop("month"))
 
     def append(self, name: str, df: DataFrame) -> None:
-        schema = TABLES[name]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
-            "append"
-        ).parquet(self.path(name))
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
+        if name in BY_MONTH:
+            # Rebalanced, a month gets as many files as its rows need, however many tasks held some.
+            rows = rows.withColumn("month", F.trunc("datetime", "month")).hint("rebalance", "month")
+            rows.write.mode("append").partitionBy("month").parquet(self._months(name))
+        else:
+            rows.write.mode("append").parquet(self.path(name))
+
+    def _months(self, name: str) -> str:
+        return f"{self.root}/by_month/{name}"
 
     # Rows that a stream may have to replace -----------------------------------
 
@@ -166,6 +198,17 @@ class Warehouse:
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self._days(name))
 
+    # How far the tables go ---------------------------------------------------
+
+    def downstream_upto(self) -> int | None:
+        """The last load that fact table and dimension cover, or None before the first comparison."""
+        return self.read("downstream_log").agg(F.max("upto_load")).first()[0]
+
+    def loads_since(self, load: int) -> list[int]:
+        """Numbers of the loads finished after ``load``, in order."""
+        later = self.read("load_log").where(F.col("finished") & (F.col("load") > load)).select("load").distinct()
+        return sorted(r.load for r in later.collect())  # a row for each load since
+
     # Marts -----------------------------------------------------------------
 
     def publish_marts(self, marts: DataFrame, upto_load: int | None = None) -> int:
