@@ -42,6 +42,29 @@ def test_a_name_alone_does_not_lose_the_article():
     assert html_text.main_text(f"<article>{body}</article>{comments}") == "\n".join(text)
 
 
+PLAIN_PAGE = (
+    '<div><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></div>'
+    f"<div><h1>A title</h1><p>{'One sentence of the article. ' * 8}</p><p>Short.</p></div>"
+    '<div><a href="/i">Imprint</a> <a href="/p">Privacy</a></div>'
+)
+
+
+def test_pages_without_telling_names():
+    title, body, short = html_text.main_text(PLAIN_PAGE).split("\n")
+    assert (title, short) == ("A title", "Short.") and body.startswith("One sentence")
+
+
+def test_fitted_weights_part_pages_like_the_given_ones(spark, tables_dir):
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    odd = spark.createDataFrame([(None,), ("",), ("<p>No article here</p>",)], "html string")
+    weights = html_text.fit_weights(pages.select("html").unionByName(odd))
+    assert weights != html_text.WEIGHTS and len(weights) == len(html_text.FEATURES) + 1
+    found = pages.select(html_text.extract_text(F.col("html")).alias("given"), html_text.extract_text(F.col("html"), weights).alias("fitted"))
+    assert found.where("not given <=> fitted").count() == 0 and found.where("given != ''").count() > 0
+    assert html_text.main_text(PLAIN_PAGE, weights) == html_text.main_text(PLAIN_PAGE)
+    assert html_text.fit_weights(odd) == html_text.fit_weights(odd.limit(0)) == html_text.WEIGHTS
+
+
 def test_short_pages_keep_their_text():
     assert html_text.main_text("<p>Hello</p>") == "Hello"
     assert html_text.main_text("<nav><a>Home</a></nav><h1>Hi</h1><footer>Imprint</footer>") == "Hi"
