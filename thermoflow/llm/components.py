@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node to its smallest one, then the smaller ones, until all that is
     left are stars around the smallest nodes. Rounds grow with the logarithm of
     the longest path. Every round is written to the shared checkpoint folder;
-    only its row count and checksum come to the driver.
+    only its row count and checksum come to the driver. Joins are merge joins, as a
+    broadcast of links would pass through the driver too, in every round.
     """
     spark = links.sparkSession
     folder = scratch_path(spark, "components")
@@ -34,10 +35,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _tie_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def _tie_smaller(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("least"))
-    others = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    others = links.join(least.hint("merge"), "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return others.unionByName(least.select("a", F.col("least").alias("b"))).distinct()

@@ -72,7 +72,7 @@ def _close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     lows = F.array(*map(F.lit, bounds[:-1]))
     once = (differ.bitwiseAND(masks[F.col("a.segment")]) != 0) | (F.col("a.bit") == lows[F.col("a.segment")])
     same_key = (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
-    return a.join(b, same_key & (F.col("a.id") < F.col("b.id")) & once & (F.bit_count(differ) <= max_bits)).select(
+    return a.join(b.hint("merge"), same_key & (F.col("a.id") < F.col("b.id")) & once & (F.bit_count(differ) <= max_bits)).select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b")
     )
 
@@ -95,7 +95,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     prints = write_stage(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), f"{folder}/prints")
     distinct = write_stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), f"{folder}/distinct")
     linked = connected_components(_close_pairs(distinct, max_bits))
-    groups = distinct.join(linked, distinct["id"] == linked["node"], "left").select(
+    # Merge joins, since broadcast groups would all pass through the driver.
+    groups = distinct.join(linked.hint("merge"), distinct["id"] == linked["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
