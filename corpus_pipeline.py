@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     first = groups.groupBy("component_id").agg(F.min("doc_id").alias("kept_id")).select("kept_id")
-    return docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first.hint("merge"), docs["doc_id"] == first["kept_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
