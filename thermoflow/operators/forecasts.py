@@ -61,7 +61,9 @@ def blend_forecasts(rows: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """
     since = F.col("created_at") >= wall_clock_literal(cutoff)
     errors = _errors(rows.where(~since))
-    sums = [F.count("*").alias("n"), F.sum("error").alias("total"), F.sum(F.col("error") ** 2).alias("squares")]
+    # Decimals add up to the same in any order, so that reruns agree to the last digit.
+    total, squares = (F.sum(x.cast("decimal(28,9)")).cast("double") for x in (F.col("error"), F.col("error") ** 2))
+    sums = [F.count("*").alias("n"), total.alias("total"), squares.alias("squares")]
     by_lead = errors.groupBy("source", "lead_days").agg(*sums)
     by_feed = by_lead.groupBy("source").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "total", "squares")))
 
