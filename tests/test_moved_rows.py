@@ -44,3 +44,15 @@ def test_only_payloads_that_share_hours_may_repeat(spark):
     assert {r.payload_id: r.may_repeat for r in validated.collect()} == {1: False, 2: False, 3: True, 4: True, 5: False, 6: True, 7: False}
     found = polls.key_violations(feeds.flatten(validated.where("may_repeat"))).collect()
     assert sorted((r.poll_id, r.n) for r in found) == [(2, 2), (3, 2)]
+
+
+def test_paths_read_in_bulk_equal_those_walked(spark):
+    # Made up for the test; some are damaged or odd on purpose.
+    bodies = [
+        json.dumps(history("a", "b")), '{"a": {"b": [[1, {"c": null}], []]}, "": {"d": 1}, "e.f": {}}', '{"a": 1, "a": 2}',
+        '{"a": NaN}', "[1]", '{"a": ', " {} ", None, "7", '{"\\ud800": 1}', '{"n": ' + "1" * 1200 + "}", '{"ä": ["x", 1e400]}',
+    ]
+    rows = frame(spark, [payload(i, i, OM, b, POLL1_AT) for i, b in enumerate(bodies)] * 2)
+    walked = batch_reports._walked_paths(rows.dropDuplicates(["payload_id"])).groupBy("source", "path").count()
+    found = batch_reports.payload_field_inventory(rows)
+    assert sorted(found.collect()) == sorted(walked.collect())
