@@ -46,6 +46,14 @@ def test_only_payloads_that_share_hours_may_repeat(spark):
     assert sorted((r.poll_id, r.n) for r in found) == [(2, 2), (3, 2)]
 
 
+def test_loads_stage_rows_without_their_ids(spark):
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/earliest-*"))
+    added = hourly.load_raw(Warehouse(spark, scratch_path(spark, "warehouse")), frame(spark, golden_rows()))
+    staged, = set(glob.glob(f"{checkpoint_dir(spark)}/earliest-*")) - before
+    assert "id" not in spark.read.parquet(staged).columns
+    assert added.where("id is null").isEmpty() and added.count() == spark.read.parquet(staged).count()
+
+
 def test_paths_read_in_bulk_equal_those_walked(spark):
     # Made up for the test; some are damaged or odd on purpose.
     bodies = [

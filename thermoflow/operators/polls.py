@@ -23,7 +23,7 @@ earliest undecided poll, so the loop ends and the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions.timekeys import record_id
@@ -59,17 +59,25 @@ def polls_of(validated: DataFrame) -> DataFrame:
 def _repeated_keys(validated: DataFrame, stored_ids: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """New keys that occur twice in some poll, with every poll that carries them: poll_id, id, n, ord.
 
-    Small: only repeated local hours produce them.
+    Small: only repeated local hours produce them. They are looked for in the few payloads
+    that may repeat hours, and their carriers where the payloads are, so no row is moved
+    that has no such key.
     """
-    columns = sorted({"poll_id", *order})
-    rows = feeds.flatten_by_day(validated, keep=[c for c in columns if c != "poll_id"])
-    per_poll = rows.groupBy(*feeds.HOUR_KEY, *columns).agg(F.count("*").alias("n"))
-    most = F.max("n").over(Window.partitionBy(*feeds.HOUR_KEY))
+    spark, hour = validated.sparkSession, ["area", "source", "datetime"]
+
+    def hours(payloads: DataFrame) -> DataFrame:
+        columns = sorted({"poll_id", *order})
+        rows = payloads.select(*columns, "area", "source", F.explode("elements.datetime").alias("datetime"))
+        return rows.withColumn("_hour", F.xxhash64(*hour))
+
     key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
-    repeated = materialize(
-        per_poll.withColumn("most", most).where("most > 1").select("poll_id", key.alias("id"), "n", poll_key(order).alias("ord"))
-    )
-    return materialize(repeated.join(may_match(stored_ids.select("id"), repeated, "id"), "id", "left_anti"))
+    twice = hours(validated.where("may_repeat")).groupBy("poll_id", *hour, "_hour").count().where("count > 1")
+    repeated = write_stage(twice.select(*hour, "_hour", key.alias("id")).distinct(), scratch_path(spark, "repeated"))
+    stored = may_match(stored_ids.select("id"), repeated, "id")
+    new = write_stage(repeated.join(stored, "id", "left_anti"), scratch_path(spark, "repeated-new"))
+    carried = may_match(hours(validated), new, "_hour").drop("_hour").join(new.drop("_hour"), hour)
+    per_poll = carried.groupBy("id", *sorted({"poll_id", *order})).agg(F.count("*").alias("n"))
+    return materialize(per_poll.select("poll_id", "id", "n", poll_key(order).alias("ord")))
 
 
 def _resolve_statuses(focus: DataFrame, polls: DataFrame) -> DataFrame:
@@ -153,11 +161,11 @@ def apply_polls(
     spark = validated.sparkSession
     sound = validated.where(F.col("poll_reason").isNull())
     status = _resolve_statuses(_repeated_keys(sound, stored_ids, order), polls)
-    failed = status.where(F.col("reason") == DUPLICATE_NEW_KEY).select("poll_id")
+    # Written, so that their size is known: being few, they go to where the payloads are.
+    failed = write_stage(status.where(F.col("reason") == DUPLICATE_NEW_KEY).select("poll_id"), scratch_path(spark, "failed"))
     rows = feeds.flatten_by_day(sound.join(failed, "poll_id", "left_anti"), keep=[c for c in order if c != "poll_id"])
     first = F.min(F.struct(*order, "payload_id", "position", "temperature", "created_at"))
     earliest = rows.groupBy(*feeds.HOUR_KEY).agg(first.alias("first")).select(
-        record_id(F.col("datetime"), F.col("area"), F.col("source")).alias("id"),
         "datetime",
         "first.temperature",
         "area",
@@ -165,10 +173,11 @@ def apply_polls(
         "first.created_at",
         "first.poll_id",
     )
-    # Written once, since its ids also pick the stored ids worth comparing.
-    earliest = write_stage(earliest, scratch_path(spark, "earliest"))
+    # Ids follow from the other columns and take most of the room, so these are written without.
+    key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
+    earliest = write_stage(earliest, scratch_path(spark, "earliest")).withColumn("id", key)
     stored = may_match(stored_ids.select("id"), earliest, "id")
-    added = write_stage(earliest.join(stored, "id", "left_anti"), scratch_path(spark, "added"))
+    added = write_stage(earliest.join(stored, "id", "left_anti").drop("id"), scratch_path(spark, "added")).withColumn("id", key)
     per_poll_new = added.groupBy("poll_id").agg(F.count("*").alias("new_rows"))
     outcomes = (
         polls.select("poll_id", "poll_time", "n_rows")

@@ -50,7 +50,7 @@ def plan_raw_load(
     """
     # Parsed once and written without the bodies: the rows, the poll
     # table and the reject list all read this instead of re-parsing JSON.
-    validated = write_stage(feeds.validated_payloads(payloads, with_polls=True).drop("body"), scratch_path(wh.spark, "validated"))
+    validated = write_stage(feeds.validated_payloads(payloads, with_polls=True, shape=feeds.bare), scratch_path(wh.spark, "validated"))
     poll_table = polls.polls_of(validated)
     stored = wh.read("raw").select("id")
     added, outcomes = polls.apply_polls(validated, poll_table, stored, order)
@@ -164,9 +164,7 @@ def complete_downstream(wh: Warehouse, in_full: bool = False) -> None:
     if upto is None or new:
         raw = wh.read("raw") if upto is None else _recorded(wh, "raw", new)
         fact = wh.read("fact") if upto is None else may_match(wh.read("fact"), raw, "id")
-        new_fact = write_stage(loads.load_fact(raw, fact), scratch_path(wh.spark, "fact-stage"))
-        if not new_fact.isEmpty():
-            wh.append("fact", new_fact)
+        wh.append("fact", loads.load_fact(raw, fact))
         new_dim = write_stage(loads.new_dim_areas(raw, wh.read("dim_area")), scratch_path(wh.spark, "dim-stage"))
         if not new_dim.isEmpty():
             wh.append("dim_area", new_dim)
