@@ -29,6 +29,11 @@ def test_validated_payloads_are_moved_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_only_rejected_bodies_are_moved(spark):
+    plan = plan_of(feeds.rejected_payloads(frame(spark, golden_rows())))
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("ArrowEvalPython")
+
+
 def test_only_payloads_that_share_hours_may_repeat(spark):
     rows = [
         payload(1, 1, WA, history("2025-03-01 00:00", "2025-03-01 23:00"), POLL1_AT),
