@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
+
 from tests.payload_rows import OM, POLL1_AT, TM, WA, frame, golden_rows, payload
-from thermoflow.operators import batch_reports, polls
+from thermoflow import schemas
+from thermoflow.functions.timekeys import record_id
+from thermoflow.operators import batch_reports, loads, marts, polls
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import Warehouse
 from thermoflow.session import checkpoint_dir, scratch_path
@@ -66,3 +72,18 @@ def test_paths_read_in_bulk_equal_those_walked(spark):
     walked = batch_reports._walked_paths(rows.dropDuplicates(["payload_id"])).groupBy("source", "path").count()
     found = batch_reports.payload_field_inventory(rows)
     assert sorted(found.collect()) == sorted(walked.collect())
+
+
+def hours_of_two_days(first):
+    """Made-up hours around midnight with rising temperatures."""
+    times = ["2025-03-01T22:00", "2025-03-01T23:00", "2025-03-02T00:00", "2025-03-02T01:00"]
+    return {"hourly": {"time": times, "temperature_2m": [first + i for i in range(4)]}}
+
+
+def test_parts_of_payloads_move_as_plain_arrays(spark):
+    rows = [payload(1, 1, OM, hours_of_two_days(1.0), POLL1_AT)] * 2
+    validated = feeds.validated_payloads(frame(spark, rows), with_polls=True, shape=feeds.bare)
+    assert not any("struct" in kind for _, kind in feeds.day_parts(validated).dtypes)
+    columns = ["payload_id", "position", "datetime", "temperature", "area", "source", "created_at"]
+    found = feeds.flatten_by_day(validated).select(*columns).collect()
+    assert len(found) == 4 and sorted(found) == sorted(feeds.flatten(validated).select(*columns).collect())
