@@ -87,3 +87,11 @@ def test_parts_of_payloads_move_as_plain_arrays(spark):
     columns = ["payload_id", "position", "datetime", "temperature", "area", "source", "created_at"]
     found = feeds.flatten_by_day(validated).select(*columns).collect()
     assert len(found) == 4 and sorted(found) == sorted(feeds.flatten(validated).select(*columns).collect())
+
+
+def test_rows_of_a_load_are_added_where_they_are(spark, monkeypatch):
+    written, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *names: written.append((names, plan_of(self._df))) or partition_by(self, *names))
+    hourly.load_raw(Warehouse(spark, scratch_path(spark, "warehouse")), frame(spark, golden_rows()))
+    plans = [plan for names, plan in written if names == ("month",)]
+    assert plans and not any("Exchange" in plan for plan in plans)

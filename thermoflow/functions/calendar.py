@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month")
@@ -74,3 +74,8 @@ def wall_clock_literal(value) -> Column:
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def months_together(rows: DataFrame) -> DataFrame:
+    """The same rows, with those of one month in as few tasks as their size allows."""
+    return rows.withColumn("month", F.trunc("datetime", "month")).hint("rebalance", "month").drop("month")

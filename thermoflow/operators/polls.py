@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoflow.functions.calendar import months_together
 from thermoflow.functions.timekeys import record_id
 from thermoflow.operators.keyfilter import may_match
 from thermoflow.session import materialize, scratch_path, write_stage
@@ -155,7 +156,7 @@ def apply_polls(
     ``validated`` are parsed payloads with their poll's columns, read several times, so
     they should be written before; ``polls`` has one row per poll (:func:`polls_of`);
     ``stored_ids`` holds the keys stored before the first poll. ``added`` holds the six
-    raw columns of every added row plus the adding ``poll_id``; ``outcomes`` has one row
+    raw columns of every added row plus the adding ``poll_id``, those of a month together; ``outcomes`` has one row
     per poll with ``status``, ``reason``, ``new_rows`` and ``known_rows``.
     """
     spark = validated.sparkSession
@@ -177,7 +178,8 @@ def apply_polls(
     key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
     earliest = write_stage(earliest, scratch_path(spark, "earliest")).withColumn("id", key)
     stored = may_match(stored_ids.select("id"), earliest, "id")
-    added = write_stage(earliest.join(stored, "id", "left_anti").drop("id"), scratch_path(spark, "added")).withColumn("id", key)
+    new = months_together(earliest.join(stored, "id", "left_anti").drop("id"))
+    added = write_stage(new, scratch_path(spark, "added")).withColumn("id", key)
     per_poll_new = added.groupBy("poll_id").agg(F.count("*").alias("new_rows"))
     outcomes = (
         polls.select("poll_id", "poll_time", "n_rows")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow import schemas
+from thermoflow.functions.calendar import months_together
 from thermoflow.operators import loads, marts, polls
 from thermoflow.operators.keyfilter import may_match
 from thermoflow.plans.warehouse import TABLES, Warehouse
@@ -33,6 +34,10 @@ class KeyViolation(RuntimeError):
 
 def check_keys(rows: DataFrame) -> None:
     """Fail before a write when a key is null or occurs twice among the rows."""
+    # Hashes take a fraction of the room of keys. Only if two are equal are the keys compared.
+    hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("hash")
+    if rows.groupBy(hashed).count().where("hash is null or count > 1").isEmpty():
+        return
     bad = rows.groupBy("id").agg(F.count("*").alias("n")).where(
         F.col("id").isNull() | (F.col("n") > 1)
     )
@@ -98,7 +103,10 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
 
 
 def record_load(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
-    """Write down all rows that a load is going to add, and then that they are complete."""
+    """Write down all rows that a load is going to add, and then that they are complete.
+
+    Those for the raw table should have each month's together.
+    """
     load = time.time_ns()
     for name in RECORDED:
         rows[name].select(*TABLES[name].fieldNames()).write.parquet(_record_path(wh, load, name))
@@ -130,7 +138,7 @@ def finish_loads(wh: Warehouse, resumed: bool = True) -> list[int]:
                 stored = may_match(wh.read(name), rows, keys[0]).select(*keys)
                 rows = write_stage(rows.join(stored, keys, "left_anti"), scratch_path(wh.spark, "resumed"))
             if not rows.isEmpty():
-                wh.append(name, rows)
+                wh.append(name, rows, in_months=not resumed)
         wh.append("load_log", wh.spark.createDataFrame([(load, True)], "load long, finished boolean"))
     return begun
 
@@ -146,7 +154,7 @@ def load_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
     rows = write_stage(rows.select(*TABLES["raw"].fieldNames()), scratch_path(wh.spark, "rows"))
     stored = may_match(wh.read("raw").select("id"), rows, "id")
     nothing = {name: wh.spark.createDataFrame([], TABLES[name]) for name in RECORDED}
-    record_load(wh, nothing | {"raw": rows.join(stored, "id", "left_anti")})
+    record_load(wh, nothing | {"raw": months_together(rows.join(stored, "id", "left_anti"))})
     return _recorded(wh, "raw", finish_loads(wh, resumed=False))
 
 
