@@ -95,3 +95,13 @@ def test_rows_of_a_load_are_added_where_they_are(spark, monkeypatch):
     hourly.load_raw(Warehouse(spark, scratch_path(spark, "warehouse")), frame(spark, golden_rows()))
     plans = [plan for names, plan in written if names == ("month",)]
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_only_hours_are_compared_with_stored_keys(spark):
+    rows = [payload(i, i, OM, hours_of_two_days(float(i)), POLL1_AT) for i in (1, 2)]
+    validated = feeds.validated_payloads(frame(spark, rows), shape=feeds.bare)
+    batch = feeds.flatten(validated).select(*feeds.FLAT_COLUMNS)
+    stored = batch.where("payload_id = 1 and position in (1, 2)").select("id")
+    found = polls.new_rows_anti_join(validated, stored).collect()
+    assert sorted(found) == sorted(batch.where("position in (0, 3)").collect()) and len(found) == 4
+    assert sorted(polls.new_rows_anti_join(validated, stored.limit(0)).collect()) == sorted(batch.collect())

@@ -224,9 +224,21 @@ def earliest_poll_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def new_rows_anti_join(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows whose key is not in the stored table; only the key is compared."""
-    return batch.join(stored.select("id"), "id", "left_anti").select(*batch.columns)
+def new_rows_anti_join(validated: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of accepted payloads whose key is not in the stored table; only the key is compared.
+
+    Many payloads carry the same hours. So each hour's key is looked up once, and what is
+    stored of a day meets the payloads' parts of that day; single rows are never moved.
+    ``validated`` are read twice, so they should be written before.
+    """
+    day = ["area", "source", "day"]
+    key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
+    hours = feeds.flatten_by_day(validated).select(*feeds.HOUR_KEY).distinct().withColumn("id", key)
+    known = may_match(hours, stored, "id").join(stored.select("id"), "id", "left_semi")
+    by_day = known.groupBy(*day).agg(F.collect_set("datetime").alias("known"))
+    rows = feeds.part_rows(feeds.day_parts(validated).join(by_day, day, "left"))
+    is_known = F.coalesce(F.array_contains("known", F.col("datetime")), F.lit(False))
+    return rows.where(~is_known).withColumn("id", key).select(*feeds.FLAT_COLUMNS)
 
 
 def key_violations(rows: DataFrame) -> DataFrame:
