@@ -105,3 +105,12 @@ def test_only_hours_are_compared_with_stored_keys(spark):
     found = polls.new_rows_anti_join(validated, stored).collect()
     assert sorted(found) == sorted(batch.where("position in (0, 3)").collect()) and len(found) == 4
     assert sorted(polls.new_rows_anti_join(validated, stored.limit(0)).collect()) == sorted(batch.collect())
+
+
+def test_delivered_rows_are_grouped_by_day(spark):
+    rows = [payload(i, i, OM, hours_of_two_days(first), POLL1_AT) for i, first in ((1, 1.0), (2, 5.0))]
+    parsed = feeds.parse_payloads(frame(spark, rows + rows))
+    delivered = feeds.flatten_by_day(feeds.bare(parsed))
+    stored = feeds.flatten(parsed.where("payload_id = 1").distinct()).withColumn("created_at", F.lit(POLL1_AT - dt.timedelta(hours=1)))
+    restated = marts.restate_marts(stored.select(*schemas.OBS_COLUMNS), delivered).where("grain = 'month'").first()
+    assert (restated.stored_avg, restated.restated_avg, restated.n_restated) == (2.5, 6.5, 4)

@@ -24,6 +24,8 @@ from thermoflow.functions.calendar import (
     wall_clock_literal,
     week_start,
 )
+from thermoflow.functions.timekeys import record_id
+from thermoflow.sources.feeds import HOUR_KEY
 
 MART_COLUMNS = ["grain", "period_start", "area", "avg_temperature"]
 # What a mean is made of: the sum of its numbers, how many values it has, and how
@@ -197,12 +199,16 @@ def changed_periods(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate_marts(raw: DataFrame, delivered: DataFrame) -> DataFrame:
     """What each mean would be if the last value delivered for an hour counted, not the first.
 
-    ``delivered`` are the flattened rows of all accepted payloads. A stored value is
-    restated by the latest number delivered under its id after it was stored.
+    ``delivered`` are the flattened rows of all accepted payloads; those of
+    ``feeds.flatten_by_day`` are grouped where they are. Copies change nothing. A stored
+    value is restated by the latest number delivered under its id after it was stored.
     ``n_restated`` counts the values of a period that differ by that.
     """
     last = F.max(F.struct("created_at", "payload_id", "position", "temperature"))
-    latest = delivered.where(is_number(F.col("temperature"))).groupBy("id").agg(last.alias("last"))
+    by_day = "day" in delivered.columns
+    latest = delivered.where(is_number(F.col("temperature"))).groupBy(*(HOUR_KEY if by_day else ["id"])).agg(last.alias("last"))
+    key = record_id(F.col("datetime"), F.col("area"), F.col("source")) if by_day else F.col("id")
+    latest = latest.select(key.alias("id"), F.struct("last.created_at", "last.temperature").alias("last"))
     later = F.col("last.created_at") > F.col("created_at")
     values = raw.join(latest, "id", "left").select(
         "area",
