@@ -114,3 +114,13 @@ def test_delivered_rows_are_grouped_by_day(spark):
     stored = feeds.flatten(parsed.where("payload_id = 1").distinct()).withColumn("created_at", F.lit(POLL1_AT - dt.timedelta(hours=1)))
     restated = marts.restate_marts(stored.select(*schemas.OBS_COLUMNS), delivered).where("grain = 'month'").first()
     assert (restated.stored_avg, restated.restated_avg, restated.n_restated) == (2.5, 6.5, 4)
+
+
+def test_good_hours_are_grouped_by_day(spark):
+    # The second payload has a bad element on purpose.
+    bad = {"hourly": {"time": ["2025-03-01T22:00", "2025-03-02T05:00"], "temperature_2m": ["x", 9.0]}}
+    rows = [payload(1, 1, OM, hours_of_two_days(1.0), POLL1_AT), payload(3, 3, OM, bad, POLL1_AT)]
+    parsed = feeds.parse_payloads(frame(spark, rows + rows))
+    landed = feeds.bare(feeds.with_sound_elements(parsed)).withColumn("landing", F.lit(0))
+    first = loads.first_delivered(feeds.flatten_by_day(landed, keep=["landing"]).where("datetime is not null"))
+    assert sorted(r.temperature for r in first.collect()) == [1.0, 2.0, 3.0, 4.0, 9.0]

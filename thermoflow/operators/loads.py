@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from thermoflow import schemas
 from thermoflow.functions.timekeys import record_id
 from thermoflow.session import materialize
+from thermoflow.sources.feeds import HOUR_KEY
 
 # Row-index bits of monotonically_increasing_id: the partition id sits above.
 _ROW_BITS = 33
@@ -82,10 +83,14 @@ def migrate_rows(stored: DataFrame) -> DataFrame:
 
 
 def first_delivered(rows: DataFrame) -> DataFrame:
-    """One flattened row an id: the earliest, then by ``landing``, payload and position."""
-    row = F.struct("created_at", "landing", "payload_id", "position", "datetime", "temperature", "area", "source")
-    kept = rows.groupBy("id").agg(F.min(row).alias("row"))
-    return kept.select("id", *(f"row.{c}" for c in schemas.OBS_COLUMNS if c != "id"))
+    """One row an id: the earliest, then by ``landing``, payload and position.
+
+    ``rows`` are those of ``feeds.flatten_by_day``, grouped where they are. Copies of a
+    payload change nothing.
+    """
+    first = F.min(F.struct("created_at", "landing", "payload_id", "position", "temperature"))
+    kept = rows.groupBy(*HOUR_KEY).agg(first.alias("first")).select("datetime", "area", "source", "first.*")
+    return kept.withColumn("id", record_id(F.col("datetime"), F.col("area"), F.col("source"))).select(*schemas.OBS_COLUMNS)
 
 
 def load_fact(raw: DataFrame, fact: DataFrame) -> DataFrame:
