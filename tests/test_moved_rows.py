@@ -124,3 +124,10 @@ def test_good_hours_are_grouped_by_day(spark):
     landed = feeds.bare(feeds.with_sound_elements(parsed)).withColumn("landing", F.lit(0))
     first = loads.first_delivered(feeds.flatten_by_day(landed, keep=["landing"]).where("datetime is not null"))
     assert sorted(r.temperature for r in first.collect()) == [1.0, 2.0, 3.0, 4.0, 9.0]
+
+
+def test_new_keys_are_grouped_as_bytes(spark):
+    stored = spark.createDataFrame([("old", POLL1_AT, 1.0, "a", OM, POLL1_AT)], schemas.OBSERVATIONS)
+    rekeyed = loads.rekey_rows(stored)
+    assert "unhex(md5" in plan_of(rekeyed)
+    assert rekeyed.first().id == stored.select(record_id(F.col("datetime"), F.col("area"), F.col("source"))).first()[0]

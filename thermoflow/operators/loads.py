@@ -68,9 +68,10 @@ def rekey_rows(stored: DataFrame) -> DataFrame:
     ones, that with the smaller old id.
     """
     row = F.struct("created_at", F.col("id").alias("old_id"), "datetime", "temperature", "area", "source")
-    key = record_id(F.col("datetime"), F.col("area"), F.col("source"))
-    kept = stored.groupBy(key.alias("id")).agg(F.min(row).alias("row"))
-    return kept.select("id", *(f"row.{c}" for c in schemas.OBS_COLUMNS if c != "id"))
+    # As bytes, keys take half the room of their text.
+    key = F.unhex(record_id(F.col("datetime"), F.col("area"), F.col("source")))
+    kept = stored.groupBy(key.alias("key")).agg(F.min(row).alias("row"))
+    return kept.select(F.lower(F.hex("key")).alias("id"), *(f"row.{c}" for c in schemas.OBS_COLUMNS if c != "id"))
 
 
 def migrate_rows(stored: DataFrame) -> DataFrame:
