@@ -131,3 +131,11 @@ def test_new_keys_are_grouped_as_bytes(spark):
     rekeyed = loads.rekey_rows(stored)
     assert "unhex(md5" in plan_of(rekeyed)
     assert rekeyed.first().id == stored.select(record_id(F.col("datetime"), F.col("area"), F.col("source"))).first()[0]
+
+
+def test_a_streamed_day_gets_one_file(spark):
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    row = F.struct(F.col("id").cast("string").alias("id"), F.lit(POLL1_AT).alias("datetime"), F.lit(1.0).alias("temperature"), F.lit("a").alias("area"), F.lit(OM).alias("source"), F.lit(POLL1_AT).alias("created_at"))
+    rows = spark.range(0, 40, 1, 4).select(row.alias("r")).select("r.*", F.lit(POLL1_AT.date()).alias("day"))
+    wh.replace_days("raw", rows, POLL1_AT.date())
+    assert wh.read("raw").count() == 40 and len(glob.glob(f"{wh.root}/streamed/raw/day=*/*.parquet")) == 1
