@@ -62,10 +62,11 @@ def blend_forecasts(rows: DataFrame, cutoff: dt.datetime) -> DataFrame:
     since = F.col("created_at") >= wall_clock_literal(cutoff)
     errors = _errors(rows.where(~since))
     # Decimals add up to the same in any order, so that reruns agree to the last digit.
-    total, squares = (F.sum(x.cast("decimal(28,9)")).cast("double") for x in (F.col("error"), F.col("error") ** 2))
+    total, squares = (F.sum(x.cast("decimal(28,9)")) for x in (F.col("error"), F.col("error") ** 2))
     sums = [F.count("*").alias("n"), total.alias("total"), squares.alias("squares")]
     by_lead = errors.groupBy("source", "lead_days").agg(*sums)
-    by_feed = by_lead.groupBy("source").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "total", "squares")))
+    by_feed = by_lead.groupBy("source").agg(*(F.sum(c).cast("double").alias(f"all_{c}") for c in ("n", "total", "squares")))
+    by_lead = by_lead.withColumns({c: F.col(c).cast("double") for c in ("total", "squares")})
 
     latest = F.max(F.struct("created_at", "payload_id", "position", "temperature", "lead_days")).alias("latest")
     forecasts = _forecasts(rows.where(since)).groupBy("area", "datetime", "source").agg(latest)
