@@ -136,9 +136,10 @@ def finish_loads(wh: Warehouse, resumed: bool = True) -> list[int]:
             rows = _recorded(wh, name, [load])
             if resumed:
                 stored = may_match(wh.read(name), rows, keys[0]).select(*keys)
-                rows = write_stage(rows.join(stored, keys, "left_anti"), scratch_path(wh.spark, "resumed"))
+                left = rows.join(stored, keys, "left_anti")
+                rows = write_stage(months_together(left) if name == "raw" else left, scratch_path(wh.spark, "resumed"))
             if not rows.isEmpty():
-                wh.append(name, rows, in_months=not resumed)
+                wh.append(name, rows)
         wh.append("load_log", wh.spark.createDataFrame([(load, True)], "load long, finished boolean"))
     return begun
 
@@ -172,7 +173,7 @@ def complete_downstream(wh: Warehouse, in_full: bool = False) -> None:
     if upto is None or new:
         raw = wh.read("raw") if upto is None else _recorded(wh, "raw", new)
         fact = wh.read("fact") if upto is None else may_match(wh.read("fact"), raw, "id")
-        wh.append("fact", loads.load_fact(raw, fact))
+        wh.append("fact", months_together(loads.load_fact(raw, fact)))
         new_dim = write_stage(loads.new_dim_areas(raw, wh.read("dim_area")), scratch_path(wh.spark, "dim-stage"))
         if not new_dim.isEmpty():
             wh.append("dim_area", new_dim)

@@ -158,14 +158,15 @@ class Warehouse:
             appended = appended.where(F.col("month").between(days[0].replace(day=1), days[1]))
         return rows.unionByName(appended.drop("month"))
 
-    def append(self, name: str, df: DataFrame, in_months: bool = False) -> None:
-        """Add rows to a table. ``in_months`` says that the files they come from have those of a month together."""
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table.
+
+        A month of the raw or the fact table gets a file from each task that holds some of its
+        rows, so these should come with :func:`~thermoflow.functions.calendar.months_together`.
+        """
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
         if name in BY_MONTH:
             rows = rows.withColumn("month", F.trunc("datetime", "month"))
-            if not in_months:
-                # Rebalanced, a month gets as many files as its rows need, however many tasks held some.
-                rows = rows.hint("rebalance", "month")
             rows.write.mode("append").partitionBy("month").parquet(self._months(name))
         else:
             rows.write.mode("append").parquet(self.path(name))
