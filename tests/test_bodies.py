@@ -72,3 +72,20 @@ def test_rows_by_day_are_grouped_without_another_shuffle(spark):
     counted = feeds.flatten_by_day(validated).groupBy(*feeds.HOUR_KEY).count()
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2  # of bodies by poll, of parts by day
+
+
+def test_times_stay_as_they_are_when_payloads_are_moved(spark):
+    hours = [f"2025-03-01T{h:02}:00" for h in (21, 22, 23)] + ["2025-03-02T00:00"]
+    arrays = [hours, hours[:1], hours[::-1], [*hours, hours[0]], ["2025-03-01T12:30", "2025-03-01T13:31"]]
+    rows = [(i, 1, "a", schemas.OPEN_METEO, None, NOON, NOON, open_meteo(times, [1] * len(times))) for i, times in enumerate(arrays)]
+    validated = feeds.validated_payloads(spark.createDataFrame(rows, schemas.PAYLOADS), shape=feeds.bare)
+    given = {(i, place, dt.datetime.fromisoformat(t)) for i, times in enumerate(arrays) for place, t in enumerate(times)}
+    for found in (feeds.flatten(validated), feeds.flatten_by_day(validated)):
+        assert {(r.payload_id, r.position, r.datetime) for r in found.collect()} == given and found.count() == len(given)
+
+
+def test_few_bytes_are_moved_for_hourly_times(spark):
+    times = [(NOON + dt.timedelta(hours=h)).isoformat() for h in range(48)]
+    row = (1, 1, "a", schemas.OPEN_METEO, None, NOON, NOON, open_meteo(times, [1] * 48))
+    parts = feeds.day_parts(feeds.validated_payloads(spark.createDataFrame([row], schemas.PAYLOADS), shape=feeds.bare))
+    assert [r.times for r in parts.collect()] == [None] * 3
