@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.payload_rows import OM, OM_1, POLL1_AT, POLL2_AT, frame, golden_rows, payload
 from thermoflow import schemas
+from thermoflow.functions.timekeys import record_id
 from thermoflow.operators import marts, polls
 from thermoflow.plans import hourly
 from thermoflow.plans.warehouse import TABLES, Warehouse
@@ -244,3 +245,16 @@ def test_reads_of_some_days_open_their_months_only(spark):
     assert sorted(r.id for r in wh.read("raw", january).collect()) == ["1", "1m", "2", "2m"]
     opened = {r.month for r in wh.stored("raw", january).select(F.regexp_extract(F.input_file_name(), "month=([0-9-]+)", 1).alias("month")).collect()}
     assert opened == {"", "2025-01-01"}
+
+
+def test_records_leave_out_ids_that_follow_from_the_row(spark):
+    wh = Warehouse(spark, scratch_path(spark, "ids"))
+    hour = dt.datetime(2025, 3, 1, 12)
+    columns = "datetime timestamp_ntz, temperature double, area string, source string, created_at timestamp_ntz, id string"
+    rows = spark.createDataFrame([(hour, 1.0, "a", OM, hour, None), (hour, 2.0, "b", OM, hour, "other")], columns)
+    rows = rows.withColumn("id", F.coalesce("id", record_id(F.col("datetime"), F.col("area"), F.col("source"))))
+    given = {(r.area, r.id) for r in rows.collect()}
+    added = hourly.load_rows(wh, rows)
+    assert {(r.area, r.id) for r in added.collect()} == {(r.area, r.id) for r in wh.read("raw").collect()} == given
+    recorded = spark.read.schema("area string, id string").parquet(f"{wh.path('loads')}/*/raw")
+    assert {(r.area, r.id) for r in recorded.collect()} == {("a", None), ("b", "other")}

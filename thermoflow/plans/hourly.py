@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from thermoflow import schemas
 from thermoflow.functions.calendar import months_together
+from thermoflow.functions.timekeys import record_id
 from thermoflow.operators import loads, marts, polls
 from thermoflow.operators.keyfilter import may_match
 from thermoflow.plans.warehouse import TABLES, Warehouse
@@ -27,6 +29,9 @@ WAREHOUSE_TABLES = ("raw", "fact", "dim_area", "poll_outcomes", "judged_payloads
 # The tables that a load record fills, in the order of writing, and what tells their rows apart.
 RECORDED = {"raw": ["id"], "quarantine": ["payload_id"], "poll_outcomes": ["poll_id", "run_at"], "judged_payloads": ["payload_id"]}
 
+# Marks recorded raw rows whose id is the key of their own time, area and source.
+ID_FOLLOWS = "id_follows"
+
 
 class KeyViolation(RuntimeError):
     """Rows about to be appended would repeat or omit the raw table's key."""
@@ -105,11 +110,16 @@ def load_raw(wh: Warehouse, payloads: DataFrame, order=polls.BATCH_ORDER) -> Dat
 def record_load(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
     """Write down all rows that a load is going to add, and then that they are complete.
 
-    Those for the raw table should have each month's together.
+    Those for the raw table should have each month's together. Their ids take more room than
+    all else, and are left out where they follow from the row.
     """
     load = time.time_ns()
     for name in RECORDED:
-        rows[name].select(*TABLES[name].fieldNames()).write.parquet(_record_path(wh, load, name))
+        some = rows[name].select(*TABLES[name].fieldNames())
+        if name == "raw":
+            follows = F.coalesce(F.col("id") == _own_id(), F.lit(False))
+            some = some.withColumns({"id": F.when(~follows, F.col("id")), ID_FOLLOWS: follows})
+        some.write.parquet(_record_path(wh, load, name))
     check_keys(_recorded(wh, "raw", [load]))
     wh.append("load_log", wh.spark.createDataFrame([(load, False)], "load long, finished boolean"))
 
@@ -121,7 +131,15 @@ def _record_path(wh: Warehouse, load: int, name: str) -> str:
 def _recorded(wh: Warehouse, name: str, loads: list[int]) -> DataFrame:
     if not loads:
         return wh.spark.createDataFrame([], TABLES[name])
-    return wh.spark.read.schema(TABLES[name]).parquet(*(_record_path(wh, load, name) for load in loads))
+    paths = [_record_path(wh, load, name) for load in loads]
+    if name != "raw":
+        return wh.spark.read.schema(TABLES[name]).parquet(*paths)
+    rows = wh.spark.read.schema(StructType([*TABLES[name].fields, StructField(ID_FOLLOWS, BooleanType())])).parquet(*paths)
+    return rows.withColumn("id", F.when(F.col(ID_FOLLOWS), _own_id()).otherwise(F.col("id"))).drop(ID_FOLLOWS)
+
+
+def _own_id() -> Column:
+    return record_id(F.col("datetime"), F.col("area"), F.col("source"))
 
 
 def finish_loads(wh: Warehouse, resumed: bool = True) -> list[int]:
